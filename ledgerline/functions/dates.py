@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import is_null_token
+from ledgerline.functions.text import is_null_token_sql, sql_ident, sql_string
 
 _FIELDS = {"yyyy": r"\d{4}", "MM": r"\d{1,2}", "dd": r"\d{1,2}", "M": r"\d{1,2}", "d": r"\d{1,2}"}
 
@@ -33,30 +33,36 @@ def pattern_regex(pattern: str) -> str:
     return "^" + "".join(out) + "$"
 
 
-def parse_date_lenient(col: Column, pattern: str) -> Column:
-    """The text read whole with ``pattern`` as a real calendar day, else NULL. Never fails."""
-    ok = col.rlike(pattern_regex(pattern))
-    return F.when(ok, F.try_to_date(col, pattern))
-
+def parse_date_lenient_sql(expr: str, pattern: str) -> str:
+    return f"CASE WHEN {expr} RLIKE {sql_string(pattern_regex(pattern))} THEN try_to_date({expr}, {sql_string(pattern)}) END"
 
-def parse_date_strict(col: Column, pattern: str, what: str = "date") -> Column:
-    """The text read whole with ``pattern``; NULL or a missing-value token gives NULL.
 
-    Any other value that is not a real calendar day of that layout stops the job
-    with an error naming the value.
-    """
-    parsed = parse_date_lenient(col, pattern)
+def parse_date_strict_sql(expr: str, pattern: str, what: str = "date") -> str:
+    parsed = parse_date_lenient_sql(expr, pattern)
+    message = sql_string(f"malformed {what} for pattern {pattern}: '")
     return (
-        F.when(col.isNull() | is_null_token(col), F.lit(None).cast("date"))
-        .when(parsed.isNotNull(), parsed)
-        .otherwise(
-            F.raise_error(F.concat(F.lit(f"malformed {what} for pattern {pattern}: '"), col, F.lit("'"))).cast("date")
-        )
+        f"CASE WHEN {expr} IS NULL OR {is_null_token_sql(expr)} THEN CAST(NULL AS DATE) "
+        f"WHEN ({parsed}) IS NOT NULL THEN ({parsed}) "
+        f"ELSE CAST(raise_error(concat({message}, {expr}, '''')) AS DATE) END"
     )
 
 
-def parse_date(col: Column, pattern: str, lenient: bool, what: str = "date") -> Column:
+def parse_date_sql(expr: str, pattern: str, lenient: bool, what: str = "date") -> str:
     """Strict or lenient parse, as a feed spec asks."""
-    if lenient:
-        return parse_date_lenient(col, pattern)
-    return parse_date_strict(col, pattern, what)
+    return parse_date_lenient_sql(expr, pattern) if lenient else parse_date_strict_sql(expr, pattern, what)
+
+
+def parse_date_lenient(col: Column | str, pattern: str) -> Column:
+    """The text read whole with ``pattern`` as a real calendar day, else NULL. Never fails."""
+    if isinstance(col, str):
+        return F.expr(parse_date_lenient_sql(sql_ident(col), pattern))
+    return F.when(col.rlike(pattern_regex(pattern)), F.try_to_date(col, pattern))
+
+
+def parse_date_strict(col: str, pattern: str, what: str = "date") -> Column:
+    """The named text column read whole with ``pattern``; NULL or a missing-value token gives NULL.
+
+    Any other value that is not a real calendar day of that layout stops the
+    job with an error naming the value.
+    """
+    return F.expr(parse_date_strict_sql(sql_ident(col), pattern, what))

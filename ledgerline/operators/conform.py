@@ -12,48 +12,49 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import parse_date
-from ledgerline.functions.text import null_if_nan, null_if_token, title_case
-from ledgerline.schema import CANONICAL_TYPES, CONFORMED_COLUMNS, LANDING_COLUMNS
-from ledgerline.sources.tables import FeedSpec
 from pyspark.sql import types as T
 
+from ledgerline.functions.dates import parse_date_sql
+from ledgerline.functions.text import null_if_nan_sql, null_if_token_sql, sql_ident, title_case_sql
+from ledgerline.schema import CANONICAL_TYPES, CONFORMED_COLUMNS, LANDING_TYPES
+from ledgerline.sources.tables import FeedSpec
+
 
-def conform_column(raw: DataFrame, spec: FeedSpec, canonical: str) -> Column:
-    """Expression for one canonical column of a conformed feed row."""
+def conform_sql(raw: DataFrame, spec: FeedSpec, canonical: str) -> str:
+    """Spark SQL expression for one canonical column of a conformed feed row."""
     dtype = CANONICAL_TYPES[canonical]
     src = spec.source_of.get(canonical)
+    type_sql = dtype.simpleString()
     if src is None or src not in raw.columns:
-        return F.lit(None).cast(dtype)
-    col = F.col(f"`{src}`")
+        return f"CAST(NULL AS {type_sql})"
+    col = sql_ident(src)
     if canonical == "date":
-        text = col.cast("string")
-        return parse_date(text, spec.date_pattern, spec.lenient_dates, what=f"{spec.feed}.{src}")
+        return parse_date_sql(f"CAST({col} AS STRING)", spec.date_pattern, spec.lenient_dates, what=f"{spec.feed}.{src}")
     if isinstance(dtype, T.StringType):
-        value = null_if_token(col.cast("string"))
+        value = null_if_token_sql(f"CAST({col} AS STRING)")
         if canonical in spec.title_case_columns:
-            value = title_case(value)
+            value = title_case_sql(f"({value})")
         return value
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return null_if_nan(col.cast("double"))
-    return col.cast(dtype)
+        return null_if_nan_sql(f"CAST({col} AS DOUBLE)")
+    return f"CAST({col} AS {type_sql})"
 
 
 def conform_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Canonical columns, the feed's rank as ``source_rank`` and the landing columns.
 
-    One output row per input row; repeated rows stay. Any extra columns of
+    One output row per input row; repeated rows stay. Extra columns of
     ``raw`` whose names start with an underscore (row identity) pass through.
     """
-    cols = [conform_column(raw, spec, c).alias(c) for c in CANONICAL_TYPES]
-    cols.append(F.lit(spec.feed_rank).cast("int").alias("source_rank"))
-    for c in LANDING_COLUMNS:
-        cols.append(F.col(c) if c in raw.columns else F.lit(None).alias(c))
-    cols += [F.col(c) for c in raw.columns if c.startswith("_")]
-    return raw.select(*cols)
+    exprs = [f"{conform_sql(raw, spec, c)} AS {c}" for c in CANONICAL_TYPES]
+    exprs.append(f"CAST({int(spec.feed_rank)} AS INT) AS source_rank")
+    for c, t in LANDING_TYPES.items():
+        exprs.append(sql_ident(c) if c in raw.columns else f"CAST(NULL AS {t.simpleString()}) AS {c}")
+    exprs += [sql_ident(c) for c in raw.columns if c.startswith("_")]
+    return raw.selectExpr(*exprs)
 
 
 def union_feeds(frames: list[DataFrame]) -> DataFrame:

@@ -96,8 +96,11 @@ def revenue_correlation(master: DataFrame, variables: tuple[str, ...] = CORRELAT
     aggs = []
     for v in variables:
         x = F.col(v).cast("double")
-        aggs.append(F.count_if(rev.isNotNull() & x.isNotNull()).alias(f"_n_{v}"))
-        aggs.append(F.corr(rev, x).alias(f"_r_{v}"))
+        both = rev.isNotNull() & x.isNotNull()
+        y_m, x_m = F.when(both, rev), F.when(both, x)
+        aggs.append(F.count_if(both).alias(f"_n_{v}"))
+        # Spark's corr raises on zero variance under ANSI; the ratio of moments yields NULL instead.
+        aggs.append(F.try_divide(F.covar_pop(y_m, x_m), F.stddev_pop(y_m) * F.stddev_pop(x_m)).alias(f"_r_{v}"))
     row = master.agg(*aggs)
     pairs = F.inline(
         F.array(*[F.struct(F.lit(v).alias("variable"), F.col(f"_n_{v}").alias("pairs"), F.col(f"_r_{v}").alias("_r")) for v in variables])

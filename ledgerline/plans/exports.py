@@ -33,7 +33,7 @@ def store_master(spark: SparkSession, root: str, out_dir: str | None = None) ->
     stores.write_parquet(mart.master, paths.master)
     stores.write_parquet(mart.deduped, paths.deduped)
     clean = mart.clean
-    stores.write_parquet(cleaning_audit(mart.union(), clean.medians, clean.cap, mart.feed_ranks()), paths.audit)
+    stores.write_parquet(cleaning_audit(mart.union(), clean.medians, clean.cap, mart.feed_ranks(), clean.median_groups), paths.audit)
     master = spark.read.schema(MASTER_SCHEMA).parquet(paths.master)
     deduped = spark.read.schema(MASTER_SCHEMA).parquet(paths.deduped)
     stores.write_report_json(R.kpi_report(master, deduped), paths.report)

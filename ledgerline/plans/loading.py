@@ -54,7 +54,7 @@ def parse_date_strict_job(spark: SparkSession, root: str, feed: str = "online_or
     mart = SalesMart(spark, root)
     raw, src = _date_text(mart, feed)
     spec = mart.spec(feed)
-    return raw.select("batch_id", "line_no", parse_date_strict(F.col(src), spec.date_pattern, f"{feed}.{src}").alias("date"))
+    return raw.select("batch_id", "line_no", parse_date_strict(src, spec.date_pattern, f"{feed}.{src}").alias("date"))
 
 
 def parse_date_lenient_job(spark: SparkSession, root: str, feed: str = "retail_sales") -> DataFrame:
@@ -63,7 +63,7 @@ def parse_date_lenient_job(spark: SparkSession, root: str, feed: str = "retail_s
     raw, src = _date_text(mart, feed)
     spec = mart.spec(feed)
     return raw.select(
-        "batch_id", "line_no", F.col(src).alias(src), parse_date_lenient(F.col(src), spec.date_pattern).alias("date")
+        "batch_id", "line_no", F.col(src).alias(src), parse_date_lenient(src, spec.date_pattern).alias("date")
     )
 
 
@@ -72,7 +72,7 @@ def normalize_labels(spark: SparkSession, root: str, feed: str = "retail_sales",
     mart = SalesMart(spark, root)
     src = mart.spec(feed).source_of[column]
     raw = mart.raw(feed)
-    label = F.when(F.col(src).isNull() | is_null_token(F.col(src)), F.lit(None).cast("string")).otherwise(title_case(F.col(src)))
+    label = F.when(F.col(src).isNull() | is_null_token(F.col(src)), F.lit(None).cast("string")).otherwise(title_case(src))
     return raw.groupBy(src).agg(F.count(F.lit(1)).alias("rows")).select(src, label.alias("label"), "rows").orderBy(src)
 
 
@@ -171,7 +171,7 @@ def batch_checks(raw: DataFrame, conformed: DataFrame, feed: str, date_src: str,
     (lenient date parsing, so a bad strict date is counted, not raised).
     """
     text = F.col(date_src)
-    bad = text.isNotNull() & ~is_null_token(text) & parse_date_lenient(text, pattern).isNull()
+    bad = text.isNotNull() & ~is_null_token(text) & parse_date_lenient(date_src, pattern).isNull()
     g = raw.groupBy("batch_id").agg(
         F.min("loaded_at").alias("loaded_at"),
         F.count(F.lit(1)).alias("rows"),

@@ -21,13 +21,16 @@ from ledgerline.operators.quantiles import ensure_checkpoint_dir
 from ledgerline.schema import FEEDS
 from ledgerline.sources.tables import FeedSpec, ordered_specs, read_feed, read_feed_specs, read_table, table_path
 
-# (application id, input fingerprint) -> (medians DataFrame, (n, cap)).
-_STATS_CACHE: dict[tuple, tuple[DataFrame, tuple[int, float | None]]] = {}
+# (application id, input fingerprint) -> (medians DataFrame, median groups, (n, cap)).
+_STATS_CACHE: dict[tuple, tuple[DataFrame, int, tuple[int, float | None]]] = {}
+# (application id, lookup fingerprint) -> feed specs.
+_SPEC_CACHE: dict[tuple, dict[str, FeedSpec]] = {}
 
 
 def clear_cache() -> None:
-    """Forget cleaning statistics kept from earlier jobs."""
+    """Forget feed specs and cleaning statistics kept from earlier jobs."""
     _STATS_CACHE.clear()
+    _SPEC_CACHE.clear()
 
 
 def _fingerprint(root: str, names: list[str]) -> tuple:
@@ -60,7 +63,10 @@ class SalesMart:
 
     @cached_property
     def specs(self) -> dict[str, FeedSpec]:
-        return read_feed_specs(self.spark, self.root)
+        key = (self.spark.sparkContext.applicationId, _fingerprint(self.root, ["feed_specs", "feed_columns"]))
+        if key not in _SPEC_CACHE:
+            _SPEC_CACHE[key] = read_feed_specs(self.spark, self.root)
+        return _SPEC_CACHE[key]
 
     def spec(self, feed: str) -> FeedSpec:
         return self.specs[feed]
@@ -77,21 +83,22 @@ class SalesMart:
     def union(self, with_row_identity: bool = False) -> DataFrame:
         return union_feeds([self.conformed(s.feed, with_row_identity) for s in ordered_specs(self.specs)])
 
-    def _stats(self) -> tuple[DataFrame, tuple[int, float | None]]:
+    def _stats(self) -> tuple[DataFrame, int, tuple[int, float | None]]:
         key = (self.spark.sparkContext.applicationId, _fingerprint(self.root, FEEDS + ["feed_specs", "feed_columns"]))
         hit = _STATS_CACHE.get(key)
         if hit is None:
             dated = drop_null_dates(self.union())
             medians = category_medians(dated)
-            cap = revenue_cap(impute_group_median(dated, medians))
-            hit = (medians, cap)
+            groups = medians.count()
+            cap = revenue_cap(impute_group_median(dated, medians, groups=groups))
+            hit = (medians, groups, cap)
             _STATS_CACHE[key] = hit
         return hit
 
     @cached_property
     def clean(self) -> CleanResult:
-        medians, cap = self._stats()
-        return clean_sales(self.union(), medians=medians, cap=cap)
+        medians, groups, cap = self._stats()
+        return clean_sales(self.union(), medians=medians, cap=cap, groups=groups)
 
     @property
     def master(self) -> DataFrame:
