@@ -14,16 +14,17 @@ The steps run in a fixed order, because the order changes the answer:
 6. add calendar columns.
 
 Medians and the cap come from ``exact_quantiles`` and reach the rows as a
-broadcast lookup and a literal. Deduplication is an aggregation (``min`` of a
-struct led by the order keys), so a hot id, such as the missing one, is
-combined map-side instead of landing whole in one window partition.
+broadcast lookup and a literal. Deduplication keeps ``row_number() = 1`` per
+id, which Spark plans with a partial group limit before the shuffle, so a hot
+id (such as the missing one) is cut to one row per map task instead of
+landing whole in one partition.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quantiles import BROADCAST_GROUPS, exact_quantile_value, exact_quantiles
@@ -77,13 +78,14 @@ def trim_upper_quantile(imputed: DataFrame, cap: float | None, value: str = "rev
 def dedup_keep_first(df: DataFrame, key: str = "transaction_id", order: list[str] | None = None) -> DataFrame:
     """One row per ``key`` (NULL keys form one group): the smallest by ``order``.
 
-    Rows tied on every order key must be identical copies; the remaining
-    columns then only break ties between copies.
+    Rows tied on every order key must be identical copies, so any of them is
+    the answer. Filtering ``row_number() = 1`` lets Spark insert a partial
+    group limit before the shuffle: each map task keeps only its first row
+    per key, so a hot key (such as the missing id) never moves whole.
     """
     order = list(order or ORDER_KEYS)
-    rest = [c for c in df.columns if c != key and c not in order]
-    first = df.groupBy(key).agg(F.min(F.struct(*order, *rest)).alias("_first"))
-    return first.select(F.col(key), *[F.col(f"_first.{c}").alias(c) for c in order + rest]).select(*df.columns)
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def exclude_returns(df: DataFrame, flag: str = "is_returned") -> DataFrame:

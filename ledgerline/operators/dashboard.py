@@ -21,7 +21,9 @@ from ledgerline.functions.labels import (
 )
 from ledgerline.functions.numeric import money_sum, pct, round_half_even, safe_div
 
-_ALL = Window.partitionBy()
+
+def _all() -> Window:
+    return Window.partitionBy()
 
 
 def _rev():
@@ -40,8 +42,8 @@ def dash_monthly(master: DataFrame) -> DataFrame:
 def dash_quarterly(master: DataFrame) -> DataFrame:
     """Quarterly bars with value labels, the Q4 flag and the Q3-to-Q4 growth caption."""
     g = master.groupBy("quarter").agg(_rev().alias("revenue"))
-    q3 = F.max(F.when(F.col("quarter") == 3, F.col("revenue"))).over(_ALL)
-    q4 = F.max(F.when(F.col("quarter") == 4, F.col("revenue"))).over(_ALL)
+    q3 = F.max(F.when(F.col("quarter") == 3, F.col("revenue"))).over(_all())
+    q4 = F.max(F.when(F.col("quarter") == 4, F.col("revenue"))).over(_all())
     growth = pct(q4 - q3, q3)
     caption = F.when(growth.isNotNull(), F.concat(signed_whole_percent_label(growth), F.lit(" Q4 Growth")))
     return g.select(
@@ -68,7 +70,7 @@ def dash_categories(master: DataFrame, top: int = 3) -> DataFrame:
 def dash_region_share(master: DataFrame) -> DataFrame:
     """Each region's share of revenue for a pie chart, in region name order."""
     g = master.where(F.col("region").isNotNull()).groupBy("region").agg(_rev().alias("revenue"))
-    share = round_half_even(pct(F.col("revenue"), F.sum("revenue").over(_ALL)), 1)
+    share = round_half_even(pct(F.col("revenue"), F.sum("revenue").over(_all())), 1)
     return g.select("region", "revenue", share.alias("share_pct")).select(
         "region", "revenue", "share_pct", F.concat(fixed(F.col("share_pct"), 1), F.lit("%")).alias("share_label")
     ).orderBy("region")
@@ -96,7 +98,7 @@ def dash_heatmap(master: DataFrame, threshold: float = 0.6) -> DataFrame:
     quarters = master.select("quarter").distinct()
     grid = cats.crossJoin(F.broadcast(quarters)).join(cells, on=["category", "quarter"], how="left")
     millions = F.col("_rev") / F.lit(1e6)
-    top = F.max(millions).over(_ALL)
+    top = F.max(millions).over(_all())
     return grid.select(
         "category", "quarter", millions.alias("revenue_millions"),
         F.when(millions.isNotNull(), F.concat(F.lit("$"), fixed(millions, 1), F.lit("M"))).alias("label"),

@@ -20,7 +20,9 @@ ranks and only ever holds the values inside it:
 
 Every pass is a distributed aggregation with map-side combining; the windows
 run over at most ``max_candidates`` distinct values (or histogram buckets) per
-group. Per-group state is a small table, checkpointed between passes.
+group. Per-group state has one row per group: up to ``LOCAL_STATE_GROUPS``
+groups it is kept on the driver between passes (one small collect per pass),
+beyond that it is a table checkpointed to the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ from pyspark.sql import types as T
 
 # A per-group state table up to this many rows is broadcast to the scans.
 BROADCAST_GROUPS = 200_000
+# Up to this many groups, per-group state is collected between passes instead of checkpointed.
+LOCAL_STATE_GROUPS = 10_000
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -58,6 +62,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
+def settle(df: DataFrame) -> tuple[DataFrame, list | None]:
+    """Compute a per-group state table once: kept on the driver when small, else checkpointed.
+
+    Returns the frame and, when it was small enough to collect, its rows.
+    """
+    rows = df.repartition(1).limit(LOCAL_STATE_GROUPS + 1).collect()
+    if len(rows) <= LOCAL_STATE_GROUPS:
+        return df.sparkSession.createDataFrame(rows, df.schema), rows
+    return materialize(df), None
+
+
 def attach(big: DataFrame, small: DataFrame, by: list[str], small_rows: int) -> DataFrame:
     """Join per-group columns of ``small`` onto ``big`` by the group keys (NULL matches NULL).
 
@@ -123,7 +138,7 @@ def _refine(values: DataFrame, state: DataFrame, by: list[str], groups: int, buc
         F.when(ok, F.col("_nhi")).otherwise(F.col("_mx")).alias("_hi"),
         F.when(ok, F.col("_end") - F.col("_start")).otherwise(F.col("n")).alias("_inside"),
     )
-    return materialize(out)
+    return out
 
 
 def _pick(values: DataFrame, state: DataFrame, by: list[str], groups: int) -> DataFrame:
@@ -149,16 +164,24 @@ def _pick(values: DataFrame, state: DataFrame, by: list[str], groups: int) -> Da
         .otherwise(x1 + frac * (x2 - x1))
     )
     ok = (x1.isNotNull() & x2.isNotNull()).alias("_ok")
-    return materialize(per.select(*by, *_STATE, ok, q.alias("quantile")))
+    return per.select(*by, *_STATE, ok, q.alias("quantile"))
+
+
+def _worst(state: DataFrame, rows: list | None) -> int | None:
+    """Largest bracket still holding more than one distinct bound (NULL when all are settled)."""
+    if rows is not None:
+        open_ = [r["_inside"] for r in rows if r["_lo"] < r["_hi"]]
+        return max(open_) if open_ else None
+    return state.agg(F.max(F.when(F.col("_lo") < F.col("_hi"), F.col("_inside")))).first()[0]
 
 
-def _narrow(values: DataFrame, state: DataFrame, by: list[str], groups: int,
+def _narrow(values: DataFrame, state: DataFrame, rows: list | None, by: list[str], groups: int,
             max_candidates: int, buckets: int, max_passes: int) -> DataFrame:
     for _ in range(max_passes):
-        worst = state.agg(F.max(F.when(F.col("_lo") < F.col("_hi"), F.col("_inside")))).first()[0]
+        worst = _worst(state, rows)
         if worst is None or worst <= max_candidates:
             break
-        state = _refine(values, state, by, groups, buckets)
+        state, rows = settle(_refine(values, state, by, groups, buckets))
     return state
 
 
@@ -197,7 +220,7 @@ def exact_quantiles(
     k1 = F.floor(h).cast("long")
     small = n <= F.lit(max_candidates)
     spread = math.ceil((hi_f - lo_f + 2.0 / accuracy) * 1e6) / 1e6
-    state = materialize(
+    state, rows = settle(
         stats.select(
             *by,
             n,
@@ -211,19 +234,24 @@ def exact_quantiles(
             F.when(small, n).otherwise(F.ceil(n * F.lit(spread)) + 2).cast("long").alias("_inside"),
         )
     )
-    groups = state.count()
+    groups = len(rows) if rows is not None else state.count()
     if groups == 0:
         return _empty(df, by)
-    state = _narrow(values, state, by, groups, max_candidates, buckets, max_passes)
-    picked = _pick(values, state, by, groups)
-    failed = picked.where(~F.col("_ok"))
-    if failed.limit(1).count() > 0:
+    state = _narrow(values, state, rows, by, groups, max_candidates, buckets, max_passes)
+    picked, picked_rows = settle(_pick(values, state, by, groups))
+    if picked_rows is not None:
+        failed_any = any(not r["_ok"] for r in picked_rows)
+    else:
+        failed_any = picked.where(~F.col("_ok")).limit(1).count() > 0
+    if failed_any:
         # A sketch bracket missed its ranks (possible only for tiny groups or
         # adversarial inputs): restart those groups from their full range.
-        retry = failed.select(*by, *_STATE, F.col("_mn").alias("_lo"), F.col("_mx").alias("_hi"),
-                              F.col("n").alias("_inside"))
-        retry = _narrow(values, materialize(retry), by, groups, max_candidates, buckets, max_passes)
-        picked = picked.where(F.col("_ok")).unionByName(_pick(values, retry, by, groups))
+        retry = picked.where(~F.col("_ok")).select(
+            *by, *_STATE, F.col("_mn").alias("_lo"), F.col("_mx").alias("_hi"), F.col("n").alias("_inside"))
+        retry, retry_rows = settle(retry)
+        retry = _narrow(values, retry, retry_rows, by, groups, max_candidates, buckets, max_passes)
+        fixed, _ = settle(_pick(values, retry, by, groups))
+        picked = picked.where(F.col("_ok")).unionByName(fixed)
     return picked.select(*by, F.col("n").cast("long").alias("n"), F.col("quantile"))
 
 
