@@ -195,6 +195,7 @@ def exact_quantiles(
     max_candidates: int = 1_000_000,
     buckets: int = 4096,
     max_passes: int = 24,
+    direct_limit: int | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated ``q`` quantile of ``value`` per group.
 
@@ -203,6 +204,10 @@ def exact_quantiles(
     absent. With the values sorted x0..x(n-1) and h = q (n - 1), the result is
     x(floor h) + (h - floor h) (x(floor h + 1) - x(floor h)); an even median is
     the mean of the two middle values.
+
+    Groups of at most ``direct_limit`` values (default ``2 * accuracy``, where
+    the sketch margin may be under one rank) start from their full range; larger
+    groups start from the sketch bracket.
     """
     if not 0.0 <= q <= 1.0:
         raise ValueError(f"quantile must lie in [0, 1], got {q}")
@@ -218,7 +223,8 @@ def exact_quantiles(
     n = F.col("n")
     h = F.lit(float(q)) * (n - 1)
     k1 = F.floor(h).cast("long")
-    small = n <= F.lit(max_candidates)
+    limit = min(max_candidates, 2 * accuracy if direct_limit is None else direct_limit)
+    small = n <= F.lit(limit)
     spread = math.ceil((hi_f - lo_f + 2.0 / accuracy) * 1e6) / 1e6
     state, rows = settle(
         stats.select(

@@ -1,47 +1,67 @@
 """The sales mart over one folder of landing tables.
 
 ``SalesMart`` wires the sources and operators together: it reads the feed
-specs, conforms the feeds, stacks them and cleans them. Cleaning statistics
-(category medians and the revenue cap) are the only eagerly computed parts;
-they are kept per Spark application and input so that several jobs over the
-same tables compute them once. Everything else stays lazy.
+specs, conforms the feeds, stacks them and cleans them. The cleaning
+statistics (category medians and the revenue cap) and the deduplicated table
+are computed once per Spark application and input (identified by the files'
+sizes and modification times): the table is written under the session's
+checkpoint folder and every KPI job reads it, with the master being its rows
+whose return flag is 0. The cleaning steps themselves stay lazy.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators.cleaning import CleanResult, category_medians, clean_sales, drop_null_dates, impute_group_median, revenue_cap
+from ledgerline.operators.cleaning import (
+    CleanResult,
+    category_medians,
+    clean_sales,
+    drop_null_dates,
+    exclude_returns,
+    impute_group_median,
+    revenue_cap,
+)
 from ledgerline.operators.conform import conform_feed, union_feeds
 from ledgerline.operators.quantiles import ensure_checkpoint_dir
-from ledgerline.schema import FEEDS
+from ledgerline.schema import FEEDS, MASTER_SCHEMA
 from ledgerline.sources.tables import FeedSpec, ordered_specs, read_feed, read_feed_specs, read_table, table_path
 
 # (application id, input fingerprint) -> (medians DataFrame, median groups, (n, cap)).
 _STATS_CACHE: dict[tuple, tuple[DataFrame, int, tuple[int, float | None]]] = {}
 # (application id, lookup fingerprint) -> feed specs.
 _SPEC_CACHE: dict[tuple, dict[str, FeedSpec]] = {}
+# (application id, input fingerprint) -> folder of the stored deduplicated table.
+_TABLE_CACHE: dict[tuple, str] = {}
 
 
 def clear_cache() -> None:
     """Forget feed specs and cleaning statistics kept from earlier jobs."""
     _STATS_CACHE.clear()
     _SPEC_CACHE.clear()
+    _TABLE_CACHE.clear()
 
 
-def _fingerprint(root: str, names: list[str]) -> tuple:
+def _fingerprint(spark: SparkSession, root: str, names: list[str]) -> tuple:
+    """Size and modification time of every file of the named tables (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
     for n in names:
-        p = table_path(root, n)
-        try:
-            st = os.stat(p)
-            out.append((p, st.st_size, st.st_mtime_ns))
-        except OSError:
-            out.append((p, None, None))
+        p = jvm.org.apache.hadoop.fs.Path(table_path(root, n))
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            out.append((n, None))
+            continue
+        files = fs.listFiles(p, True)
+        stamp = []
+        while files.hasNext():
+            f = files.next()
+            stamp.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        out.append((n, tuple(sorted(stamp))))
     return tuple(out)
 
 
@@ -63,7 +83,7 @@ class SalesMart:
 
     @cached_property
     def specs(self) -> dict[str, FeedSpec]:
-        key = (self.spark.sparkContext.applicationId, _fingerprint(self.root, ["feed_specs", "feed_columns"]))
+        key = (self.spark.sparkContext.applicationId, _fingerprint(self.spark, self.root, ["feed_specs", "feed_columns"]))
         if key not in _SPEC_CACHE:
             _SPEC_CACHE[key] = read_feed_specs(self.spark, self.root)
         return _SPEC_CACHE[key]
@@ -84,27 +104,41 @@ class SalesMart:
         return union_feeds([self.conformed(s.feed, with_row_identity) for s in ordered_specs(self.specs)])
 
     def _stats(self) -> tuple[DataFrame, int, tuple[int, float | None]]:
-        key = (self.spark.sparkContext.applicationId, _fingerprint(self.root, FEEDS + ["feed_specs", "feed_columns"]))
-        hit = _STATS_CACHE.get(key)
+        hit = _STATS_CACHE.get(self._input_key())
         if hit is None:
             dated = drop_null_dates(self.union())
             medians = category_medians(dated)
             groups = medians.count()
             cap = revenue_cap(impute_group_median(dated, medians, groups=groups))
             hit = (medians, groups, cap)
-            _STATS_CACHE[key] = hit
+            _STATS_CACHE[self._input_key()] = hit
         return hit
 
+    def _input_key(self) -> tuple:
+        return (self.spark.sparkContext.applicationId,
+                _fingerprint(self.spark, self.root, FEEDS + ["feed_specs", "feed_columns"]))
+
     @cached_property
     def clean(self) -> CleanResult:
         medians, groups, cap = self._stats()
         return clean_sales(self.union(), medians=medians, cap=cap, groups=groups)
 
-    @property
-    def master(self) -> DataFrame:
-        return self.clean.master
+    def stored_deduped_path(self) -> str:
+        """The deduplicated table (returns present, calendar columns), written once per input and session."""
+        key = self._input_key()
+        path = _TABLE_CACHE.get(key)
+        if path is None:
+            path = work_dir(self.spark, "mart") + "/deduped"
+            self.clean.deduped_master_columns.write.mode("overwrite").parquet(path)
+            _TABLE_CACHE[key] = path
+        return path
 
     @property
     def deduped(self) -> DataFrame:
-        """Rows after deduplication, returns still present, with calendar columns."""
-        return self.clean.deduped_master_columns
+        """Rows after deduplication, returns still present, with calendar columns (stored table)."""
+        return self.spark.read.schema(MASTER_SCHEMA).parquet(self.stored_deduped_path())
+
+    @property
+    def master(self) -> DataFrame:
+        """The master: the stored deduplicated rows whose return flag is 0."""
+        return exclude_returns(self.deduped)

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import quality as Q
-from ledgerline.operators.report import REPORT_SCHEMA
-from ledgerline.plans.exports import store_master
-from ledgerline.plans.mart import SalesMart
-from ledgerline.schema import MASTER_SCHEMA
+from ledgerline.operators.report import REPORT_SCHEMA, kpi_report
+from ledgerline.plans.mart import SalesMart, work_dir
 from ledgerline.sources import stores
 
 
@@ -45,14 +43,16 @@ def check_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, root: str, fail_on_error: bool = True, min_rows: int = 10_000) -> DataFrame:
-    """The gate after a run: build and store the master and report, then check the stored copies.
+    """The gate after a run: check the stored master and the growth read back from a written report.
 
     With ``fail_on_error`` a failed check raises ``QualityGateError`` after
     the rows are computed.
     """
-    paths = store_master(spark, root)
-    master = spark.read.schema(MASTER_SCHEMA).parquet(paths.master)
-    row = stores.read_report_json(spark, paths.report, REPORT_SCHEMA).select("quarterly.q4_vs_q3_growth_pct").first()
+    mart = SalesMart(spark, root)
+    master = mart.master
+    report_path = work_dir(spark, "report")
+    stores.write_report_json(kpi_report(master, mart.deduped), report_path)
+    row = stores.read_report_json(spark, report_path, REPORT_SCHEMA).select("quarterly.q4_vs_q3_growth_pct").first()
     growth = Q.growth_check_row(spark, row[0] if row is not None else None)
     return Q.quality_gate(master, growth, min_rows, fail_on_error=fail_on_error)
 
