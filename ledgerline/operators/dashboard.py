@@ -89,17 +89,24 @@ def dash_channels(master: DataFrame) -> DataFrame:
 def dash_heatmap(master: DataFrame, threshold: float = 0.6) -> DataFrame:
     """Category x quarter cells in millions; cells above 60% of the largest are highlighted.
 
-    Every category meets every quarter present; an empty cell is NULL, is not
-    highlighted, and does not affect the largest cell.
+    Every category meets every quarter present: the cells come from a pivot
+    over the quarters present (at most four values), unpivoted back to rows,
+    so an empty cell is NULL, is not highlighted and does not affect the
+    largest cell.
     """
+    quarters = sorted(r[0] for r in master.select("quarter").distinct().collect() if r[0] is not None)
+    if not quarters:
+        return master.sparkSession.createDataFrame(
+            [], "category string, quarter int, revenue_millions double, label string, highlight boolean")
     known = master.where(F.col("category").isNotNull())
-    cells = known.groupBy("category", "quarter").agg(_rev().alias("_rev"))
-    cats = known.select("category").distinct()
-    quarters = master.select("quarter").distinct()
-    grid = cats.crossJoin(F.broadcast(quarters)).join(cells, on=["category", "quarter"], how="left")
+    wide = known.groupBy("category").pivot("quarter", quarters).agg(_rev())
+    cells = wide.select(
+        "category",
+        F.inline(F.array(*[F.struct(F.lit(q).cast("int").alias("quarter"), F.col(f"`{q}`").alias("_rev")) for q in quarters])),
+    )
     millions = F.col("_rev") / F.lit(1e6)
     top = F.max(millions).over(_all())
-    return grid.select(
+    return cells.select(
         "category", "quarter", millions.alias("revenue_millions"),
         F.when(millions.isNotNull(), F.concat(F.lit("$"), fixed(millions, 1), F.lit("M"))).alias("label"),
         F.coalesce(millions > F.lit(threshold) * top, F.lit(False)).alias("highlight"),

@@ -1,0 +1,15 @@
+"""Joining small lookup tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup side up to this many rows is broadcast; above it the join shuffles.
+BROADCAST_ROWS = 200_000
+
+
+def small_side(table: DataFrame, rows: int | None = None) -> DataFrame:
+    """``table`` marked for broadcast when its row count (counted if not given) is within bounds."""
+    n = table.count() if rows is None else rows
+    return F.broadcast(table) if n <= BROADCAST_ROWS else table

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import money_sum, round_half_even
+from ledgerline.operators.lookup import small_side
 from ledgerline.operators.quantiles import exact_quantiles
 
 
@@ -13,9 +14,9 @@ def seasonal_revenue(union: DataFrame, month_factors: DataFrame, tolerance: floa
     """Expected line revenue = price x quantity x month factor (2 dp), against the stored revenue.
 
     A month without a factor uses 1.0. ``month_factors`` has one row per
-    month and is broadcast.
+    month and is broadcast after its size is checked.
     """
-    factors = F.broadcast(month_factors.select(F.col("month").alias("_m"), F.col("factor").alias("_f")))
+    factors = small_side(month_factors.select(F.col("month").alias("_m"), F.col("factor").alias("_f")))
     j = union.join(factors, F.month("date") == F.col("_m"), "left")
     factor = F.coalesce(F.col("_f"), F.lit(1.0))
     expected = F.when(
@@ -36,7 +37,7 @@ def implied_month_factors(union: DataFrame, month_factors: DataFrame) -> DataFra
         & F.col("quantity").isNotNull() & (base > 0)
     ).select(F.month("date").alias("month"), (F.col("revenue") / base).alias("ratio"))
     med = exact_quantiles(rows, "ratio", 0.5, by=["month"])
-    factors = F.broadcast(month_factors.select("month", F.col("factor").alias("configured_factor")))
+    factors = small_side(month_factors.select("month", F.col("factor").alias("configured_factor")))
     return (
         med.join(factors, on="month", how="left")
         .select(

@@ -1,8 +1,6 @@
--- The master table written independently in DuckDB SQL over the raw feed tables,
--- used to cross-check the Spark cleaning job. Steps: conform each feed (rename,
--- missing-value tokens and NaN to NULL, dates by pattern, retail regions
--- title-cased), stack them, drop undated rows, impute category medians, trim above
--- the 0.999 quantile, keep the first row per id, drop returns, add calendar columns.
+-- The three feeds conformed and stacked, written independently in DuckDB SQL over
+-- the raw feed tables: renamed, missing-value tokens and NaN to NULL, dates read by
+-- the feed pattern, retail regions title-cased; online, then retail, then wholesale.
 WITH tokens AS (
     SELECT ['', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
             '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'] AS t
@@ -62,28 +60,5 @@ wholesale AS (
         is_returned,
         2 AS source_rank, batch_id, line_no, loaded_at
     FROM wholesale_invoices, tokens
-),
-stacked AS (
-    SELECT * FROM online UNION ALL SELECT * FROM retail UNION ALL SELECT * FROM wholesale
-),
-dated AS (SELECT * FROM stacked WHERE date IS NOT NULL),
-medians AS (
-    SELECT category, median(revenue) AS m FROM dated WHERE category IS NOT NULL AND revenue IS NOT NULL GROUP BY category
-),
-imputed AS (
-    SELECT d.* REPLACE (coalesce(d.revenue, m.m) AS revenue) FROM dated d LEFT JOIN medians m ON d.category = m.category
-),
-cap AS (SELECT quantile_cont(revenue, 0.999) AS c FROM imputed),
-trimmed AS (SELECT i.* FROM imputed i, cap WHERE i.revenue <= cap.c),
-ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY source_rank, loaded_at, batch_id, line_no) AS rn
-    FROM trimmed
-),
-deduped AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1)
-SELECT transaction_id, date, product_name, category, region, channel, quantity, unit_price, revenue,
-       payment_method, customer_id, discount_pct, is_returned,
-       CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
-       CAST(quarter(date) AS INTEGER) AS quarter, strftime(date, '%b') AS month_name,
-       CAST(weekofyear(date) AS INTEGER) AS week
-FROM deduped
-WHERE is_returned = 0
+)
+SELECT * FROM online UNION ALL SELECT * FROM retail UNION ALL SELECT * FROM wholesale

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from ledgerline.plans.mart import SalesMart
-from ledgerline.plans.sql import master_sql
+from ledgerline.plans.sql import master_sql, trim_upper_quantile_sql
 from ledgerline.schema import FEEDS, MASTER_COLUMNS
 
 
@@ -45,6 +45,5 @@ def test_cap_matches_reference(spark, data_dir):
     con = duckdb.connect()
     for t in FEEDS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    sql = master_sql().split("cap AS (SELECT quantile_cont(revenue, 0.999) AS c FROM imputed),")[0]
-    cap = con.execute(sql.rstrip().rstrip(",") + " SELECT quantile_cont(revenue, 0.999) FROM imputed").fetchone()[0]
+    cap = con.execute(f"SELECT max(revenue_cap) FROM ({trim_upper_quantile_sql()})").fetchone()[0]
     assert math.isclose(SalesMart(spark, root).clean.cap, cap, rel_tol=1e-12)
