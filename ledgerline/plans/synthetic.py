@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators import dashboard as D
-from ledgerline.operators.cleaning import clean_sales
+from ledgerline.operators.cleaning import clean_sales, exclude_returns
 from ledgerline.operators.conform import conform_feed, union_feeds
 from ledgerline.operators.report import REPORT_SCHEMA, kpi_report
 from ledgerline.operators.synth import Catalogue, generate_feed, split_budget
 from ledgerline.plans.mart import SalesMart, work_dir
-from ledgerline.schema import LANDING_TYPES, RAW_TYPES
+from ledgerline.schema import CONFORMED_SCHEMA, LANDING_TYPES, MASTER_SCHEMA, RAW_TYPES
 from ledgerline.sources import stores
 from ledgerline.sources.tables import FeedSpec, ordered_specs
 
@@ -106,7 +106,10 @@ def generate_feeds(spark: SparkSession, root: str, total: int | None = None, see
 def end_to_end_run(spark: SparkSession, root: str, total: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Generate feeds, build and store the master, compute the report and refresh the dashboards.
 
-    Returns one row per stage output with its row count.
+    The generated CSV feeds are parsed once into a conformed Parquet table,
+    which the cleaning passes then read column-pruned; the deduplicated table
+    is stored once and the master is its return-free rows. Returns one row
+    per stage output with its row count.
     """
     mart = SalesMart(spark, root)
     specs = ordered_specs(mart.specs)
@@ -115,11 +118,14 @@ def end_to_end_run(spark: SparkSession, root: str, total: int | None = None, see
     out = work_dir(spark, "end_to_end")
     paths = write_feeds(spark, root, total, f"{out}/feeds", seed)
     union = union_feeds([conform_feed(read_feed_csv(spark, paths[s.feed], s), s) for s in specs])
-    clean = clean_sales(union)
-    stores.write_parquet(clean.master, f"{out}/master")
+    stores.write_parquet(union, f"{out}/conformed")
+    conformed = spark.read.schema(CONFORMED_SCHEMA).parquet(f"{out}/conformed")
+    clean = clean_sales(conformed)
     stores.write_parquet(clean.deduped_master_columns, f"{out}/deduped")
-    master = spark.read.parquet(f"{out}/master")
-    deduped = spark.read.parquet(f"{out}/deduped")
+    deduped = spark.read.schema(MASTER_SCHEMA).parquet(f"{out}/deduped")
+    master = exclude_returns(deduped)
+    stores.write_parquet(master, f"{out}/master")
+    master = spark.read.schema(MASTER_SCHEMA).parquet(f"{out}/master")
     stores.write_report_json(kpi_report(master, deduped), f"{out}/report")
     report = stores.read_report_json(spark, f"{out}/report", REPORT_SCHEMA)
     tables = {
@@ -129,6 +135,6 @@ def end_to_end_run(spark: SparkSession, root: str, total: int | None = None, see
     }
     for name, df in tables.items():
         stores.write_parquet(df, f"{out}/dashboards/{name}")
-    rows = [("generated_rows", total), ("master_rows", spark.read.parquet(f"{out}/master").count())]
+    rows = [("generated_rows", total), ("master_rows", master.count())]
     rows += [(f"dashboard_{name}", spark.read.parquet(f"{out}/dashboards/{name}").count()) for name in tables]
     return spark.createDataFrame(rows, "stage string, rows bigint")
