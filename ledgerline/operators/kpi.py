@@ -299,3 +299,38 @@ def top_customers(master: DataFrame, k: int = 10) -> DataFrame:
         )
         .orderBy("position")
     )
+
+
+def daily_revenue(master: DataFrame) -> DataFrame:
+    """Revenue (unrounded) and orders per sale date, oldest first."""
+    return master.groupBy("date").agg(_rev().alias("revenue"), F.count("transaction_id").alias("orders")).orderBy("date")
+
+
+def customer_repeat_rate(master: DataFrame) -> DataFrame:
+    """Per non-null channel: customers, repeat customers (more than one row), their shares.
+
+    repeat_customer_pct: repeat customers / customers * 100 (2 dp);
+    repeat_revenue_pct: revenue of repeat customers / revenue of all known
+    customers in the channel * 100 (1 dp). Customers are compared exactly.
+    """
+    per = master.where(F.col("channel").isNotNull() & F.col("customer_id").isNotNull()).groupBy("channel", "customer_id").agg(
+        F.count(F.lit(1)).alias("_rows"), _rev().alias("_rev"))
+    g = per.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("_rows") > 1).alias("repeat_customers"),
+        F.sum(F.when(F.col("_rows") > 1, F.col("_rev"))).alias("_rep"),
+        F.sum("_rev").alias("_all"),
+    )
+    return g.select(
+        "channel", "customers", "repeat_customers",
+        round_half_even(pct(F.col("repeat_customers").cast("double"), F.col("customers")), 2).alias("repeat_customer_pct"),
+        round_half_even(pct(F.coalesce(F.col("_rep"), F.lit(0.0)), F.col("_all")), 1).alias("repeat_revenue_pct"),
+    ).orderBy("channel")
+
+
+def category_region_matrix(master: DataFrame) -> DataFrame:
+    """Revenue and orders per (category, region), with each cell's share of its category's revenue."""
+    g = master.where(F.col("category").isNotNull() & F.col("region").isNotNull()).groupBy("category", "region").agg(
+        _rev().alias("revenue"), F.count("transaction_id").alias("orders"))
+    share = round_half_even(pct(F.col("revenue"), F.sum("revenue").over(Window.partitionBy("category"))), 1)
+    return g.select("category", "region", "revenue", "orders", share.alias("category_share_pct")).orderBy("category", "region")

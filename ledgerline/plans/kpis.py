@@ -109,3 +109,15 @@ def top_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def revenue_correlation(spark: SparkSession, root: str) -> DataFrame:
     return S.revenue_correlation(SalesMart(spark, root).master)
+
+
+def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return K.daily_revenue(SalesMart(spark, root).master)
+
+
+def customer_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
+    return K.customer_repeat_rate(SalesMart(spark, root).master)
+
+
+def category_region_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return K.category_region_matrix(SalesMart(spark, root).master)

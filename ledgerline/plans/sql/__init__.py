@@ -296,3 +296,26 @@ def dash_region_share_sql() -> str:
         f"SELECT region, revenue, {share} AS share_pct FROM ("
         f"SELECT region, {MONEY} AS revenue FROM master WHERE region IS NOT NULL GROUP BY region) g) s ORDER BY region"
     )
+
+
+def daily_revenue_sql() -> str:
+    return _over_master(f"SELECT date, {MONEY} AS revenue, count(transaction_id) AS orders FROM master GROUP BY date ORDER BY date")
+
+
+def customer_repeat_rate_sql() -> str:
+    return _over_master(
+        "SELECT channel, count(*) AS customers, count(*) FILTER (WHERE _rows > 1) AS repeat_customers, "
+        f"{_r('count(*) FILTER (WHERE _rows > 1) / nullif(count(*), 0) * 100', 2)} AS repeat_customer_pct, "
+        f"{_r('coalesce(sum(_rev) FILTER (WHERE _rows > 1), 0) / nullif(sum(_rev), 0) * 100', 1)} AS repeat_revenue_pct "
+        f"FROM (SELECT channel, customer_id, count(*) AS _rows, {MONEY} AS _rev FROM master "
+        "WHERE channel IS NOT NULL AND customer_id IS NOT NULL GROUP BY channel, customer_id) c GROUP BY channel ORDER BY channel"
+    )
+
+
+def category_region_matrix_sql() -> str:
+    return _over_master(
+        f"SELECT category, region, revenue, orders, "
+        f"{_r('revenue / nullif(sum(revenue) OVER (PARTITION BY category), 0) * 100', 1)} AS category_share_pct FROM ("
+        f"SELECT category, region, {MONEY} AS revenue, count(transaction_id) AS orders FROM master "
+        "WHERE category IS NOT NULL AND region IS NOT NULL GROUP BY category, region) g ORDER BY category, region"
+    )
