@@ -72,12 +72,11 @@ def seasonal_decomposition(master: DataFrame, period: int = 7) -> DataFrame:
         edges = F.first("revenue").over(w) + F.last("revenue").over(w)
         trend = F.when(F.count("revenue").over(w) == period + 1, (s - edges / 2) / period)
     pos = F.pmod(F.datediff(F.col("date"), F.lit("1970-01-05").cast("date")), F.lit(period))
-    t = daily.select("date", "revenue", trend.alias("trend"), pos.alias("position"))
-    by_pos = Window.partitionBy("position")
-    raw_seasonal = F.avg(F.col("revenue") - F.col("trend")).over(by_pos)
-    t = t.withColumn("_s", raw_seasonal)
-    seasonal = F.col("_s") - F.avg("_s").over(Window.partitionBy())
-    return t.select(
-        "date", "revenue", "trend", seasonal.alias("seasonal"),
-        (F.col("revenue") - F.col("trend") - seasonal).alias("residual"), F.col("position").cast("int").alias("position"),
+    t = daily.select("date", "revenue", trend.alias("trend"), pos.cast("int").alias("position"))
+    raw = t.groupBy("position").agg(F.avg(F.col("revenue") - F.col("trend")).alias("_s"))
+    seasonal = raw.select("position", (F.col("_s") - F.avg("_s").over(Window.partitionBy())).alias("seasonal"))
+    j = t.join(small_side(seasonal, period), on="position", how="left")
+    return j.select(
+        "date", "revenue", "trend", "seasonal",
+        (F.col("revenue") - F.col("trend") - F.col("seasonal")).alias("residual"), "position",
     ).orderBy("date")
