@@ -28,6 +28,7 @@ from ledgerline.operators.cleaning import (
 from ledgerline.operators.conform import conform_feed, union_feeds
 from ledgerline.operators.quantiles import ensure_checkpoint_dir
 from ledgerline.schema import FEEDS, MASTER_SCHEMA
+from ledgerline.sources.stores import write_parquet
 from ledgerline.sources.tables import FeedSpec, ordered_specs, read_feed, read_feed_specs, read_table, table_path
 
 # (application id, input fingerprint) -> (medians DataFrame, median groups, (n, cap)).
@@ -129,7 +130,7 @@ class SalesMart:
         path = _TABLE_CACHE.get(key)
         if path is None:
             path = work_dir(self.spark, "mart") + "/deduped"
-            self.clean.deduped_master_columns.write.mode("overwrite").parquet(path)
+            write_parquet(self.clean.deduped_master_columns, path)
             _TABLE_CACHE[key] = path
         return path
 

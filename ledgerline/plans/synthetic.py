@@ -57,8 +57,7 @@ def write_feeds(spark: SparkSession, root: str, total: int, out_dir: str, seed:
     for spec in specs:
         path = f"{out_dir.rstrip('/')}/{spec.feed}"
         df = generate_feed(spark, spec, cat, split_budget(total, specs)[spec.feed], seed)
-        df.write.mode("overwrite").option("header", "true").option("ignoreLeadingWhiteSpace", "false").option(
-            "ignoreTrailingWhiteSpace", "false").csv(path)
+        stores.write_csv(df, path)
         paths[spec.feed] = path
     return paths
 

@@ -21,3 +21,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(conf).exists(p))
+
+
+def complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def one_per_epoch(names: list[str], prefix: str) -> list[str]:
+    """Folder names, keeping one attempt per epoch for names like ``<prefix>e<epoch>-<attempt>``.
+
+    A replayed micro-batch holds the same rows as the attempt it replays, so
+    any finished attempt stands for its epoch; the smallest name is taken.
+    """
+    keep: dict[str, str] = {}
+    for n in sorted(names):
+        body = n[len(prefix):]
+        key = body.split("-", 1)[0] if body.startswith("e") and "-" in body else n
+        keep.setdefault(key, n)
+    return sorted(keep.values())

@@ -1,7 +1,14 @@
-"""Writers and readers for stored tables: master CSV exports, JSON reports, Parquet stores."""
+"""Writers and readers for stored tables: master CSV exports, JSON reports, Parquet stores.
+
+Writers replace a folder only when this process wrote it earlier (an export
+refreshed in the same run); an existing folder that something else made is
+never removed: the write stops with ``FileExistsError`` instead.
+"""
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,9 +24,35 @@ _CSV_OPTIONS = {
 }
 
 
+_MADE: set[str] = set()
+_LOCK = threading.Lock()
+
+
+def _qualified(spark: SparkSession, path: str) -> tuple[object, object]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(p)
+
+
+def claim(spark: SparkSession, path: str) -> str:
+    """Write mode for ``path``: a fresh path or one this process wrote is (re)written; others are refused."""
+    fs, q = _qualified(spark, path)
+    key = q.toString()
+    with _LOCK:
+        if fs.exists(q) and key not in _MADE:
+            raise FileExistsError(f"{path} exists and was not written by this run; choose a new folder")
+        _MADE.add(key)
+    return "overwrite"
+
+
+def _writer(df: DataFrame, path: str):
+    return df.write.mode(claim(df.sparkSession, path))
+
+
 def write_master_csv(master: DataFrame, path: str) -> None:
-    """Headed CSV in master column order, replacing any earlier export; NULL is an empty field."""
-    master.select(*MASTER_COLUMNS).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Headed CSV in master column order, replacing an earlier export of this run; NULL is an empty field."""
+    _writer(master.select(*MASTER_COLUMNS), path).options(**_CSV_OPTIONS).csv(path)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -57,7 +90,7 @@ def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_report_json(report: DataFrame, path: str) -> None:
     """The one-row report as JSON, NULL fields written as null (one small file)."""
-    report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    _writer(report.coalesce(1), path).option("ignoreNullFields", "false").json(path)
 
 
 def read_report_json(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
@@ -65,9 +98,14 @@ def read_report_json(spark: SparkSession, path: str, schema: T.StructType, multi
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Parquet table partitioned by ``by``, replacing earlier content."""
-    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+    """Parquet table partitioned by ``by``, replacing content this run wrote earlier."""
+    _writer(df, path).partitionBy(*by).parquet(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    _writer(df, path).parquet(path)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Headed CSV with text kept exactly as stored."""
+    _writer(df, path).options(**_CSV_OPTIONS).csv(path)

@@ -2,14 +2,16 @@
 
 Each job reads the feeds with ``readStream`` (declared schemas, a bounded
 number of files per micro-batch) and writes through ``foreachBatch``. Every
-write of micro-batch ``e`` goes to a folder named by ``e`` with overwrite,
-so a micro-batch replayed after a failure rewrites the same output: with the
-query checkpoint this gives exactly-once results. Results never depend on
+write of micro-batch ``e`` goes to a new folder named by ``e`` and an attempt
+id; readers take only finished folders (``_SUCCESS``) and one attempt per
+epoch, so a micro-batch replayed after a failure, in this process or after a
+restart from the query checkpoint, counts once. Results never depend on
 micro-batch sizes or on the order in which files arrive.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 from functools import reduce
 
@@ -22,7 +24,7 @@ from ledgerline.plans import incremental as INC
 from ledgerline.plans.loading import batch_checks
 from ledgerline.schema import CONFORMED_SCHEMA
 from ledgerline.sources import stores
-from ledgerline.sources.fs import list_dirs
+from ledgerline.sources.fs import complete, list_dirs, one_per_epoch
 from ledgerline.sources.tables import FeedSpec, ordered_specs
 
 ON_TIME_DAYS = 8
@@ -66,7 +68,7 @@ def stream_master_build(spark: SparkSession, landing: str, specs: dict[str, Feed
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        run = f"run=e{epoch:012d}"
+        run = f"run={attempt(epoch)}"
         stores.write_parquet(batch, f"{store}/bronze/{run}")
         marks = batch.groupBy("source_rank", "batch_id").agg(F.min("loaded_at").alias("loaded_at")).select(
             F.col("source_rank").cast("string").alias("feed"), "batch_id", "loaded_at")
@@ -76,9 +78,21 @@ def stream_master_build(spark: SparkSession, landing: str, specs: dict[str, Feed
     _run(conformed_stream(spark, landing, specs, max_files), handle, checkpoint)
 
 
+def attempt(epoch: int) -> str:
+    """Folder name for one attempt at micro-batch ``epoch``."""
+    return f"e{epoch:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def _epoch_of(name: str) -> int:
+    return int(name[len("v=e"):].split("-", 1)[0])
+
+
 def _latest_before(spark: SparkSession, folder: str, epoch: int) -> str | None:
-    names = [d for d in list_dirs(spark, folder) if d.startswith("v=") and int(d[2:]) < epoch]
-    return max(names) if names else None
+    """The finished version of the latest epoch before ``epoch`` (one attempt per epoch)."""
+    names = [d for d in list_dirs(spark, folder)
+             if d.startswith("v=e") and _epoch_of(d) < epoch and complete(spark, f"{folder}/{d}")]
+    names = one_per_epoch(names, "v=")
+    return max(names, key=_epoch_of) if names else None
 
 
 def first_deliveries(spark: SparkSession, store: str) -> DataFrame:
@@ -122,7 +136,7 @@ def stream_daily_revenue(spark: SparkSession, landing: str, specs: dict[str, Fee
         rows = batch.where(F.col("transaction_id").isNotNull())
         if prev is not None:
             rows = spark.read.schema(CONFORMED_SCHEMA).parquet(f"{store}/firsts/{prev}").unionByName(rows)
-        version = f"v={epoch:012d}"
+        version = f"v={attempt(epoch)}"
         stores.write_parquet(dedup_keep_first(rows), f"{store}/firsts/{version}")
         firsts = spark.read.schema(CONFORMED_SCHEMA).parquet(f"{store}/firsts/{version}")
         daily, late = daily_from_firsts(firsts, split_late)
@@ -153,6 +167,6 @@ def stream_batch_monitor(spark: SparkSession, landing: str, specs: dict[str, Fee
             lenient = replace(spec, lenient_dates=True)
             checks = batch_checks(batch, conform_feed(batch, lenient), spec.feed, date_src, spec.date_pattern,
                                   not spec.lenient_dates)
-            stores.write_parquet(checks, f"{store}/checks/feed={spec.feed}/epoch={epoch:012d}")
+            stores.write_parquet(checks, f"{store}/checks/feed={spec.feed}/epoch={attempt(epoch)}")
 
         _run(raw, handle, f"{checkpoint}/{s.feed}")
