@@ -107,42 +107,35 @@ def validate_feed_schema(spark: SparkSession, root: str) -> DataFrame:
 def null_token_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per text column of each feed: rows, NULLs, missing-value tokens, padded values, distinct values.
 
-    One aggregation per feed over all its text columns at once; distinct
-    counts are exact (``count(DISTINCT)`` per column, planned by Spark as an
-    expand + two-level aggregation).
+    Two aggregations per feed: rows become (column, value) pairs counted per
+    distinct value (combined map-side), then each column's figures are sums
+    over its distinct values, so the token and padding tests run once per
+    distinct value and distinct counts are exact.
     """
     mart = SalesMart(spark, root)
     frames = []
     for spec in ordered_specs(mart.specs):
         raw = read_table(spark, root, spec.feed)
         text_cols = [f.name for f in raw.schema.fields if isinstance(f.dataType, T.StringType)]
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for c in text_cols:
-            col = F.col(f"`{c}`")
-            aggs += [
-                F.count_if(col.isNull()).alias(f"n__{c}"),
-                F.count_if(is_null_token(col)).alias(f"t__{c}"),
-                F.count_if(col.isNotNull() & ~is_null_token(col) & is_padded(col)).alias(f"p__{c}"),
-                F.count_distinct(col).alias(f"d__{c}"),
-            ]
-        agg = raw.agg(*aggs)
-        stacked = F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("source_column"),
-                        F.col(f"n__{c}").alias("null_values"),
-                        F.col(f"t__{c}").alias("token_values"),
-                        F.col(f"p__{c}").alias("padded_values"),
-                        F.col(f"d__{c}").alias("distinct_values"),
-                    )
-                    for c in text_cols
-                ]
-            )
+        pairs = raw.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("source_column"), F.col(f"`{c}`").alias("value")) for c in text_cols
+        ])))
+        per_value = pairs.groupBy("source_column", "value").agg(F.count(F.lit(1)).alias("_c"))
+        v, c = F.col("value"), F.col("_c")
+        token = is_null_token(v)
+        per_column = per_value.groupBy("source_column").agg(
+            F.sum(c).alias("rows"),
+            F.coalesce(F.sum(F.when(v.isNull(), c)), F.lit(0)).alias("null_values"),
+            F.coalesce(F.sum(F.when(token, c)), F.lit(0)).alias("token_values"),
+            F.coalesce(F.sum(F.when(v.isNotNull() & ~token & is_padded(v), c)), F.lit(0)).alias("padded_values"),
+            F.count(v).alias("distinct_values"),
         )
-        frames.append(agg.select(F.lit(spec.feed).alias("feed"), F.col("_rows").alias("rows"), stacked))
+        frames.append(per_column.select(F.lit(spec.feed).alias("feed"), "*"))
     out = reduce(lambda a, b: a.unionByName(b), frames)
-    return out.select("feed", "source_column", "rows", "null_values", "token_values", "padded_values", "distinct_values")
+    return out.select(
+        "feed", "source_column", F.col("rows").cast("long"), F.col("null_values").cast("long"),
+        F.col("token_values").cast("long"), F.col("padded_values").cast("long"), F.col("distinct_values").cast("long"),
+    ).orderBy("feed", "source_column")
 
 
 def late_arrivals(spark: SparkSession, root: str, late_days: int = 30) -> DataFrame:
