@@ -86,3 +86,16 @@ def test_gate_reports_all_then_fails(spark):
     assert len(rows) == 7
     with pytest.raises(Q.QualityGateError, match="min_rows"):
         Q.quality_gate(m, fail_on_error=True)
+
+
+def test_cube_report_equals_direct_report(spark, data_dir):
+    import os
+
+    from ledgerline.operators.report import kpi_report_by_section
+    from ledgerline.plans.mart import SalesMart
+
+    for folder in ("sf0.001", "odd"):
+        mart = SalesMart(spark, os.path.join(data_dir, folder))
+        direct = kpi_report_by_section(mart.master, mart.deduped).first().asDict(recursive=True)
+        cube = kpi_report(mart.master, mart.deduped).first().asDict(recursive=True)
+        assert cube == direct
