@@ -44,7 +44,7 @@ def _t_columns(ddof: int = 0) -> list[Column]:
     t = F.when(defined, (m1 - m2) / se)
     p = F.when(defined, student_t_two_sided_p(t, df))
     if ddof == 0:
-        # Population variances weighted by n - 1, as the pipeline has always reported d.
+        # Population variances weighted by n - 1: the effect size this report has always used.
         d_var = ((n1 - 1) * v1 + (n2 - 1) * v2) / df
     else:
         d_var = (n1 * v1 + n2 * v2) / df
