@@ -177,18 +177,20 @@ def cleaning_rejects(union_with_identity: DataFrame, medians: DataFrame, cap: fl
                      groups: int | None = None) -> DataFrame:
     """Every union row that cleaning removes, with the first step that removed it.
 
-    ``union_with_identity`` must carry ``_file`` and ``_row`` (a unique row
-    identity), which tell verbatim copies apart. The kept row of each id is
-    found by aggregation, then matched back by that identity, so no key is hot.
+    ``union_with_identity`` must carry ``_file`` and ``_row``, which with
+    ``source_rank`` identify a row and tell verbatim copies apart. The kept
+    row of each id is found by aggregation, then matched back by that
+    identity, so no key is hot.
     """
     rows = annotate_removals(union_with_identity, medians, cap, groups)
     survivors = rows.where(F.col("reason").isNull())
     winners = (
         survivors.groupBy("transaction_id")
         .agg(F.min(F.struct(*ORDER_KEYS, "_file", "_row")).alias("_w"))
-        .select(F.col("_w._file").alias("_file"), F.col("_w._row").alias("_row"), F.lit(True).alias("_win"))
+        .select(F.col("_w.source_rank").alias("source_rank"), F.col("_w._file").alias("_file"),
+                F.col("_w._row").alias("_row"), F.lit(True).alias("_win"))
     )
-    flagged = rows.join(winners, on=["_file", "_row"], how="left")
+    flagged = rows.join(winners, on=["source_rank", "_file", "_row"], how="left")
     reason = F.coalesce(
         F.col("reason"),
         F.when(F.col("_win").isNull(), F.lit("duplicate")),
