@@ -164,3 +164,26 @@ def test_normalize_labels_like_str_title(spark, data_dir):
             assert r["label"] is None
         else:
             assert r["label"] == v.title()
+
+
+def test_batch_quality_monitor(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    got = {r["batch_id"]: r for r in loading.batch_quality_monitor(spark, root).collect()}
+    id_cols = {"online_orders": "order_id", "retail_sales": "transaction_id", "wholesale_invoices": "ref_number"}
+    seen = 0
+    for feed, id_col in id_cols.items():
+        raw = pd.read_parquet(os.path.join(root, f"{feed}.parquet"))
+        for batch, g in raw.groupby("batch_id"):
+            r = got[batch]
+            seen += 1
+            assert r["feed"] == feed and r["rows"] == len(g)
+            assert r["repeated_rows"] == len(g) - g["line_no"].nunique()
+            ids = g[id_col]
+            assert r["null_ids"] == int((ids.isna() | ids.isin(NULL_TOKENS)).sum())
+            assert r["loaded_at"] == g["loaded_at"].min().to_pydatetime()
+            limit = 0.05 * len(g)
+            ok = r["null_dates"] <= limit and r["missing_revenue"] <= limit and r["repeated_rows"] <= limit
+            if feed != "retail_sales":
+                ok = ok and r["bad_dates"] == 0
+            assert r["passed"] == ok
+    assert seen == len(got)
