@@ -70,3 +70,12 @@ def test_incremental_runs_resume_and_equal_full_build(spark, sf_small, scratch):
     assert got == want
     dd = sorted(map(tuple, INC.stored_deduped(spark, store).collect()), key=str)
     assert dd == sorted(map(tuple, mart.deduped.collect()), key=str)
+
+
+def test_generate_feeds_round_trip(spark, sf_small):
+    from ledgerline.plans import synthetic
+
+    rows = {r["feed"]: r for r in synthetic.generate_feeds(spark, sf_small, total=1001, seed=3).collect()}
+    assert {f: r["rows"] for f, r in rows.items()} == {"online_orders": 450, "retail_sales": 350, "wholesale_invoices": 201}
+    assert rows["online_orders"]["first_id"].endswith("10000") and rows["online_orders"]["last_id"].endswith("10449")
+    assert rows["wholesale_invoices"]["last_id"].endswith("30200")
