@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.few_ids import join_few
 from ledgerline.llm.text_arrays import U64, Texts, Words, find_words, least_in_window, rolling_hashes, text_chunks
 from ledgerline.sources.shared import stored
 
@@ -208,7 +209,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     met = anchors.withColumn("least", F.min("id").over(by_anchor)).withColumn("most", F.max("id").over(by_anchor)).where("least < most").select("id", "anchor")
     # An anchor that only one document has may still occur in it twice.
     wanted = met.unionByName(known.select("id", F.explode("twice").alias("anchor"))).groupBy("id").agg(F.collect_set("anchor").alias("wanted"))
-    candidates = stored(rows.join(wanted, "id"), "repeat-candidates")
+    candidates = stored(join_few(rows, stored(wanted, "repeated-anchors")), "repeat-candidates")
     passages = stored(candidates.mapInArrow(_passages(window), "anchor long, id long, first long, text string"), "passages")
     size = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("anchor"), F.lit(1 + size // SHARD_BYTES))
