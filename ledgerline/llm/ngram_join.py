@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.few_ids import join_few
 from ledgerline.llm.text_arrays import U64, Texts, find_words, mix, ngram_hashes, span_hashes, text_chunks
 from ledgerline.sources.shared import stored
 
@@ -208,7 +209,10 @@ def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         F.when(F.col("t.i") == F.col("t.j"), -1).otherwise(F.col("block")).alias("side"),
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(shared_tasks))).otherwise(F.xxhash64("family", "t.i", "t.j")).alias("task"),
     )
-    rows = source.where("id is not null").join(tasks, "id").dropDuplicates(["id", "task"]) if _repeats(profiles) else source.join(tasks, "id")
+    tasks = stored(tasks, "ngram-tasks")
+    rows = join_few(source, tasks)
+    if _repeats(profiles):
+        rows = rows.dropDuplicates(["id", "task"])
     products = stored(rows.groupBy("task").applyInArrow(_multiply(width, percent), "id long, root long, n_links long"), "ngram-links")
 
     joined = connected_components(products.select(F.col("id").alias("u"), F.col("root").alias("v")))

@@ -24,8 +24,8 @@ from ledgerline.sources.shared import stored
 
 # Words per anchor.
 ANCHOR = 8
-# Bytes of text that a shard's index holds, more or less.
-SHARD_BYTES = 8_000_000
+# Anchors of documents per shard; the text around one has some 30 words.
+SHARD_ANCHORS = 20_000
 
 
 class WaveletMatrix:
@@ -154,25 +154,42 @@ def _search(window: int):
     def run(group: pa.Table) -> pa.Table:
         group = group.select(["id", "first", "text"]).sort_by([("id", "ascending"), ("first", "ascending")])
         ids, firsts = group["id"].to_numpy(), group["first"].to_numpy()
-        parts = [find_words(texts) for texts in text_chunks(group["text"])]
-        hashes, lengths = np.concatenate([p.hashes for p in parts]), np.concatenate([np.diff(p.bounds) for p in parts])
+        # A passage that equals an earlier one as a whole needs no search; only different ones are indexed.
+        texts = group["text"].combine_chunks().dictionary_encode()
+        code = texts.indices.to_numpy()
+        earliest_row = np.unique(code, return_index=True)[1]
+        parts = [(p.hashes, np.diff(p.bounds)) for t in text_chunks(texts.dictionary) for p in [find_words(t)]]
+        hashes, lengths = (np.concatenate(x) for x in zip(*parts, strict=True))
+        whole = np.flatnonzero(earliest_row[code] != np.arange(len(code)))
+        before = earliest_row[code[whole]]
+        whole = whole[(ids[whole] != ids[before]) | (firsts[whole] != firsts[before])]
+
+        ends = np.cumsum(lengths)
+        # Dictionary entries are numbered by first occurrence, so passages stay in order of id and place.
+        ids_of, firsts_of = ids[earliest_row], firsts[earliest_row]
         vocabulary, numbers = np.unique(hashes, return_inverse=True)
-        begin = np.r_[0, np.cumsum(lengths + 1)[:-1]]
-        sequence = np.zeros(int((lengths + 1).sum()), np.int64)
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        sequence[np.arange(len(numbers)) + owner] = numbers + 1
+        begin = np.r_[0, (ends + np.arange(1, len(ends) + 1))[:-1]]
+        sequence = np.zeros(int(ends[-1]) + len(ends), np.int64)
+        sequence[np.arange(len(numbers)) + np.repeat(np.arange(len(lengths)), lengths)] = numbers + 1
         windows = lengths - window + 1
         starts = np.arange(int(windows.sum())) - np.repeat(np.cumsum(windows) - windows, windows) + np.repeat(begin, windows)
         found, earliest = repeated_windows(sequence, len(vocabulary) + 1, starts, window)
         passage = lambda place: np.searchsorted(begin, place, "right") - 1
         own, other = passage(found), passage(earliest)
-        at, there = firsts[own] + found - begin[own], firsts[other] + earliest - begin[other]
-        later = (ids[own] != ids[other]) | (at != there)
-        order = np.lexsort((at[later], ids[own][later]))
-        doc, at = ids[own][later][order], at[later][order]
+        at, there = firsts_of[own] + found - begin[own], firsts_of[other] + earliest - begin[other]
+        later = (ids_of[own] != ids_of[other]) | (at != there)
+        order = np.lexsort((at[later], ids_of[own][later]))
+        doc, at = ids_of[own][later][order], at[later][order]
         new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (np.diff(at) > 1)]) if len(at) else np.zeros(0, np.int64)
-        last = np.r_[new[1:], len(at)].astype(np.int64) - 1
-        return pa.Table.from_arrays([pa.array(doc[new]), pa.array(at[new]), pa.array(at[last] + window if len(new) else at[:0])], schema=_SPANS)
+        last = np.r_[new[1:], len(at)].astype(np.int64)[: len(new)] - 1
+        return pa.Table.from_arrays(
+            [
+                pa.array(np.r_[doc[new], ids[whole]]),
+                pa.array(np.r_[at[new], firsts[whole]]),
+                pa.array(np.r_[at[last] + window, firsts[whole] + lengths[code[whole]]]),
+            ],
+            schema=_SPANS,
+        )
 
     return run
 
@@ -210,9 +227,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # An anchor that only one document has may still occur in it twice.
     wanted = met.unionByName(known.select("id", F.explode("twice").alias("anchor"))).groupBy("id").agg(F.collect_set("anchor").alias("wanted"))
     candidates = stored(join_few(rows, stored(wanted, "repeated-anchors")), "repeat-candidates")
-    passages = stored(candidates.mapInArrow(_passages(window), "anchor long, id long, first long, text string"), "passages")
-    size = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(1 + size // SHARD_BYTES))
+    passages = candidates.mapInArrow(_passages(window), "anchor long, id long, first long, text string")
+    anchors_left = candidates.agg(F.sum(F.size("wanted"))).first()[0] or 0
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(1 + anchors_left // SHARD_ANCHORS))
     spans = passages.groupBy(shard.alias("shard")).applyInArrow(_search(window), "id long, first long, end long")
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
     cut = candidates.select("id", "text").join(spans, "id").select("id", "text", "spans").mapInArrow(_cut, "id long, n_removed long, kept_text string")
