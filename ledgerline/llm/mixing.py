@@ -24,7 +24,7 @@ from ledgerline.sources.shared import stored
 NEWTON_STEPS = 40
 # Groups that the documents of one source and size are dealt into.
 SPREAD = 64
-# Documents per source whose copies change by one to meet the target.
+# Times that what a source's copies miss of its target is evened out; each leaves a fraction of it.
 CORRECTIONS = 4
 
 
@@ -100,11 +100,12 @@ def mix_sources(
     for _ in range(CORRECTIONS):
         gap = F.col("target") - F.sum(F.col("given") * F.col("size")).over(Window.partitionBy("source"))
         groups = groups.withColumn("gap", gap)
-        room = F.when(F.col("gap") > 0, F.col("given") < F.col("n") * ceiling).otherwise(F.col("given") > 0)
-        groups = groups.withColumn("fits", room & (F.col("size") <= F.abs("gap")))
-        best = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("fits"), F.desc("size"), "lot")) == 1
-        groups = groups.withColumn("best", best & F.col("fits"))
-        groups = groups.withColumn("given", F.when(F.col("best"), F.col("given") + F.signum("gap").cast("long")).otherwise(F.col("given")))
+        room = F.when(F.col("gap") > 0, F.col("n") * ceiling - F.col("given")).otherwise(F.col("given"))
+        groups = groups.withColumn("change", F.least(room, F.floor(F.abs("gap") / F.col("size"))))
+        # Largest documents first, as many as fit into the gap together.
+        so_far = F.sum(F.col("change") * F.col("size")).over(Window.partitionBy("source").orderBy(F.desc(F.col("change") > 0), F.desc("size"), "lot"))
+        groups = groups.withColumn("change", F.when(so_far <= F.abs("gap"), F.col("change")).otherwise(0))
+        groups = groups.withColumn("given", F.col("given") + F.signum("gap").cast("long") * F.col("change"))
     groups = stored(groups.select(F.col("source").alias("of"), F.col("size").alias("of_size"), F.col("lot").alias("of_lot"), "n", "given"), "copies-by-size")
 
     nth = F.row_number().over(Window.partitionBy("source", "size", "lot").orderBy("key", "id"))

@@ -45,7 +45,7 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(labels, F.transform(words, lambda t: F.concat(F.lit("path="), t))))
 
 
-def mine_rules(tokens: DataFrame, min_support: float = 0.01, min_confidence: float = 0.5) -> DataFrame:
+def mine_rules(tokens: DataFrame, min_support: float = 0.01, min_confidence: float = 0.6) -> DataFrame:
     """Token combinations that go with bad pages, from rows (tokens, bad).
 
     A rule's combination and a bad label occur together in ``min_support`` of
@@ -83,7 +83,7 @@ def judge_urls(
     id_col: str = "page_id",
     url_col: str = "url",
     min_support: float = 0.01,
-    min_confidence: float = 0.5,
+    min_confidence: float = 0.6,
 ) -> DataFrame:
     """A verdict on every URL: (``id_col``, ``host``, ``path``, ``rule``, ``verdict``, ``confidence``).
 
