@@ -10,7 +10,16 @@ MONEY_TYPE = "decimal(18,4)"
 
 
 def round_half_even(col: Column, digits: int = 2) -> Column:
-    """Scale, round half to even, unscale: the rounding NumPy applies to floats."""
+    """Half to even on the decimal value that the double stands for, so 1.005 is a tie.
+
+    Values that no decimal(38,12) holds (NaN, infinities, beyond 1e26) are rounded scaled.
+    """
+    exact = F.bround(col.cast("double").try_cast("decimal(38,12)"), digits).cast("double")
+    return F.coalesce(exact, round_scaled(col, digits))
+
+
+def round_scaled(col: Column, digits: int = 2) -> Column:
+    """Scale the double, round half to even, unscale: what NumPy does with floats."""
     scale = float(10 ** digits)
     return F.rint(col * F.lit(scale)) / F.lit(scale)
 

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.quantiles import BROADCAST_GROUPS, exact_quantile_value, exact_quantiles
+from ledgerline.operators.quantiles import exact_quantile_value, exact_quantiles
 from ledgerline.schema import MASTER_COLUMNS, ORDER_KEYS
 
 MEDIAN_Q = 0.5
@@ -45,20 +45,18 @@ def category_medians(dated: DataFrame, key: str = "category", value: str = "reve
     return med.select(key, F.col("n").alias("known_rows"), F.col("quantile").alias("median_revenue"))
 
 
-def _lookup(df: DataFrame, table: DataFrame, key: str, rows: int | None = None) -> DataFrame:
-    """Left join of a small per-key table; broadcast when its (counted) size is within bounds."""
-    rows = table.count() if rows is None else rows
-    side = F.broadcast(table) if rows <= BROADCAST_GROUPS else table
-    return df.join(side, on=key, how="left")
+def _lookup(df: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join of a stored per-key table; Spark broadcasts it by its real size."""
+    return df.join(table, on=key, how="left")
 
 
 def impute_group_median(dated: DataFrame, medians: DataFrame | None = None, key: str = "category",
-                        value: str = "revenue", keep_median: bool = False, groups: int | None = None) -> DataFrame:
+                        value: str = "revenue", keep_median: bool = False) -> DataFrame:
     """Fill NULL ``value`` with its key's median; known values and NULL keys stay as they are."""
     if medians is None:
         medians = category_medians(dated, key, value)
     table = medians.select(key, F.col("median_revenue").alias("_median"))
-    out = _lookup(dated, table, key, groups).withColumn(value, F.coalesce(F.col(value), F.col("_median")))
+    out = _lookup(dated, table, key).withColumn(value, F.coalesce(F.col(value), F.col("_median")))
     cols = list(dated.columns) + (["_median"] if keep_median else [])
     return out.select(*cols)
 
@@ -119,7 +117,6 @@ class CleanResult:
     trimmed: DataFrame
     deduped: DataFrame
     master: DataFrame
-    median_groups: int | None = None
 
     @property
     def deduped_master_columns(self) -> DataFrame:
@@ -127,8 +124,7 @@ class CleanResult:
         return calendar_columns(self.deduped).select(*MASTER_COLUMNS)
 
 
-def clean_sales(union: DataFrame, medians: DataFrame | None = None, cap: tuple[int, float | None] | None = None,
-                groups: int | None = None) -> CleanResult:
+def clean_sales(union: DataFrame, medians: DataFrame | None = None, cap: tuple[int, float | None] | None = None) -> CleanResult:
     """Run the six cleaning steps on conformed rows; ``master`` has the 18 master columns.
 
     ``medians`` and ``cap`` may be passed in when already known (for example
@@ -138,12 +134,12 @@ def clean_sales(union: DataFrame, medians: DataFrame | None = None, cap: tuple[i
     dated = drop_null_dates(base)
     if medians is None:
         medians = category_medians(dated)
-    imputed = impute_group_median(dated, medians, groups=groups)
+    imputed = impute_group_median(dated, medians)
     cap_n, cap_v = cap if cap is not None else revenue_cap(imputed)
     trimmed = trim_upper_quantile(imputed, cap_v)
     deduped = dedup_keep_first(trimmed)
     master = calendar_columns(exclude_returns(deduped)).select(*MASTER_COLUMNS)
-    return CleanResult(dated, medians, imputed, cap_n, cap_v, trimmed, deduped, master, groups)
+    return CleanResult(dated, medians, imputed, cap_n, cap_v, trimmed, deduped, master)
 
 
 def removal_reason(cap: float | None) -> Column:
@@ -156,13 +152,13 @@ def removal_reason(cap: float | None) -> Column:
     )
 
 
-def annotate_removals(union: DataFrame, medians: DataFrame, cap: float | None, groups: int | None = None) -> DataFrame:
+def annotate_removals(union: DataFrame, medians: DataFrame, cap: float | None) -> DataFrame:
     """Every union row with ``_missing`` (no revenue before imputation) and ``reason`` of steps 1-3.
 
     ``reason`` is NULL for rows that reach deduplication. Revenue is the imputed one.
     """
     table = medians.select("category", F.col("median_revenue").alias("_median"))
-    looked = _lookup(union, table, "category", groups)
+    looked = _lookup(union, table, "category")
     dated = F.col("date").isNotNull()
     imputed = F.when(dated, F.coalesce(F.col("revenue"), F.col("_median"))).otherwise(F.col("revenue"))
     return (
@@ -173,8 +169,7 @@ def annotate_removals(union: DataFrame, medians: DataFrame, cap: float | None, g
     )
 
 
-def cleaning_rejects(union_with_identity: DataFrame, medians: DataFrame, cap: float | None,
-                     groups: int | None = None) -> DataFrame:
+def cleaning_rejects(union_with_identity: DataFrame, medians: DataFrame, cap: float | None) -> DataFrame:
     """Every union row that cleaning removes, with the first step that removed it.
 
     ``union_with_identity`` must carry ``_file`` and ``_row``, which with
@@ -182,7 +177,7 @@ def cleaning_rejects(union_with_identity: DataFrame, medians: DataFrame, cap: fl
     row of each id is found by aggregation, then matched back by that
     identity, so no key is hot.
     """
-    rows = annotate_removals(union_with_identity, medians, cap, groups)
+    rows = annotate_removals(union_with_identity, medians, cap)
     survivors = rows.where(F.col("reason").isNull())
     winners = (
         survivors.groupBy("transaction_id")
@@ -201,14 +196,13 @@ def cleaning_rejects(union_with_identity: DataFrame, medians: DataFrame, cap: fl
     )
 
 
-def cleaning_audit(union: DataFrame, medians: DataFrame, cap: float | None, feed_ranks: dict[str, int],
-                   groups: int | None = None) -> DataFrame:
+def cleaning_audit(union: DataFrame, medians: DataFrame, cap: float | None, feed_ranks: dict[str, int]) -> DataFrame:
     """One row of counts per cleaning step (see ``CleanResult``), lazily, in two aggregations.
 
     Row counts come from one pass over the annotated union; duplicates and
     returns from the per-id aggregation that deduplication itself uses.
     """
-    rows = annotate_removals(union.select(*[c for c in union.columns if not c.startswith("_")]), medians, cap, groups)
+    rows = annotate_removals(union.select(*[c for c in union.columns if not c.startswith("_")]), medians, cap)
     reason = F.col("reason")
     rank = F.col("source_rank")
     feeds = [

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import growth_pct, money_sum, pct, round_half_even, safe_div
-from ledgerline.operators.lookup import small_side
 
 QUARTERS = (1, 2, 3, 4)
 
@@ -266,7 +265,7 @@ def product_performance(master: DataFrame, catalog: DataFrame) -> DataFrame:
     rows = master.where(F.col("product_name").isNotNull()).select(
         F.explode(product_variants(F.col("product_name"))).alias("product_name"), "revenue", "transaction_id"
     )
-    matched = rows.join(small_side(cat.select("product_name")), on="product_name", how="inner")
+    matched = rows.join(cat.select("product_name"), on="product_name", how="inner")
     g = matched.groupBy("product_name").agg(_rev().alias("revenue"), F.count("transaction_id").alias("orders"))
     out = cat.join(g, on="product_name", how="left").select(
         "product_name",

@@ -20,71 +20,31 @@ ranks and only ever holds the values inside it:
 
 Every pass is a distributed aggregation with map-side combining; the windows
 run over at most ``max_candidates`` distinct values (or histogram buckets) per
-group. Per-group state has one row per group: up to ``LOCAL_STATE_GROUPS``
-groups it is kept on the driver between passes (one small collect per pass),
-beyond that it is a table checkpointed to the session's checkpoint folder.
+group. Per-group state has one row per group and is stored between passes in the
+session's shared folder, however many groups there are.
 """
 
 from __future__ import annotations
 
 import math
-import tempfile
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# A per-group state table up to this many rows is broadcast to the scans.
-BROADCAST_GROUPS = 200_000
-# Up to this many groups, per-group state is collected between passes instead of checkpointed.
-LOCAL_STATE_GROUPS = 10_000
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only when none is configured."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    path = configured or tempfile.mkdtemp(prefix="ledgerline-ckpt-")
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small result once and cut its lineage with a reliable checkpoint."""
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
 
-def settle(df: DataFrame) -> tuple[DataFrame, list | None]:
-    """Compute a per-group state table once: kept on the driver when small, else checkpointed.
-
-    Returns the frame and, when it was small enough to collect, its rows.
-    """
-    rows = df.repartition(1).limit(LOCAL_STATE_GROUPS + 1).collect()
-    if len(rows) <= LOCAL_STATE_GROUPS:
-        return df.sparkSession.createDataFrame(rows, df.schema), rows
-    return materialize(df), None
+from ledgerline.sources.shared import stored
 
 
-def attach(big: DataFrame, small: DataFrame, by: list[str], small_rows: int) -> DataFrame:
+def attach(big: DataFrame, small: DataFrame, by: list[str]) -> DataFrame:
     """Join per-group columns of ``small`` onto ``big`` by the group keys (NULL matches NULL).
 
-    ``small`` is broadcast when its row count is within ``BROADCAST_GROUPS``;
-    otherwise Spark shuffles both sides (AQE splits skewed partitions).
+    ``small`` is a stored table, so Spark knows its bytes and picks the join.
+    Without keys it has one row.
     """
     if not by:
-        return big.crossJoin(F.broadcast(small))
+        return big.crossJoin(small)
     renamed = small.select(*[F.col(c).alias(f"_key_{c}") for c in by], *[c for c in small.columns if c not in by])
-    side = F.broadcast(renamed) if small_rows <= BROADCAST_GROUPS else renamed
-    cond = [big[c].eqNullSafe(side[f"_key_{c}"]) for c in by]
-    return big.join(side, on=cond, how="inner").drop(*[f"_key_{c}" for c in by])
+    cond = [big[c].eqNullSafe(renamed[f"_key_{c}"]) for c in by]
+    return big.join(renamed, on=cond, how="inner").drop(*[f"_key_{c}" for c in by])
 
 
 def _values(df: DataFrame, value: str, by: list[str]) -> DataFrame:
@@ -108,9 +68,9 @@ def _cumulate(df: DataFrame, by: list[str], order: list[str]) -> DataFrame:
     return df.withColumn("_cum", F.sum("_c").over(w))
 
 
-def _refine(values: DataFrame, state: DataFrame, by: list[str], groups: int, buckets: int) -> DataFrame:
+def _refine(values: DataFrame, state: DataFrame, by: list[str], buckets: int) -> DataFrame:
     """One histogram pass: shrink each bracket to the buckets holding ranks k1 and k2."""
-    j = attach(values, state, by, groups)
+    j = attach(values, state, by)
     width = F.col("_hi") - F.col("_lo")
     tag = _tag()
     bucket = F.when((tag != 0) | (width <= 0), F.lit(0)).otherwise(
@@ -141,9 +101,9 @@ def _refine(values: DataFrame, state: DataFrame, by: list[str], groups: int, buc
     return out
 
 
-def _pick(values: DataFrame, state: DataFrame, by: list[str], groups: int) -> DataFrame:
+def _pick(values: DataFrame, state: DataFrame, by: list[str]) -> DataFrame:
     """Final pass: exact order statistics k1, k2 from the values inside each bracket."""
-    j = attach(values, state, by, groups)
+    j = attach(values, state, by)
     tag = _tag()
     counted = (
         j.withColumn("_tag", tag)
@@ -167,22 +127,13 @@ def _pick(values: DataFrame, state: DataFrame, by: list[str], groups: int) -> Da
     return per.select(*by, *_STATE, ok, q.alias("quantile"))
 
 
-def _worst(state: DataFrame, rows: list | None) -> int | None:
-    """Largest bracket still holding more than one distinct bound (NULL when all are settled)."""
-    if rows is not None:
-        open_ = [r["_inside"] for r in rows if r["_lo"] < r["_hi"]]
-        return max(open_) if open_ else None
-    return state.agg(F.max(F.when(F.col("_lo") < F.col("_hi"), F.col("_inside")))).first()[0]
-
-
-def _narrow(values: DataFrame, state: DataFrame, rows: list | None, by: list[str], groups: int,
-            max_candidates: int, buckets: int, max_passes: int) -> DataFrame:
-    for _ in range(max_passes):
-        worst = _worst(state, rows)
+def _narrow(values: DataFrame, state: DataFrame, by: list[str], max_candidates: int, buckets: int) -> DataFrame:
+    """Histogram passes until no open bracket holds more than ``max_candidates`` values; each pass shrinks all of them."""
+    while True:
+        worst = state.agg(F.max(F.when(F.col("_lo") < F.col("_hi"), F.col("_inside")))).first()[0]
         if worst is None or worst <= max_candidates:
-            break
-        state, rows = settle(_refine(values, state, by, groups, buckets))
-    return state
+            return state
+        state = stored(_refine(values, state, by, buckets), "quantile-state")
 
 
 def exact_quantiles(
@@ -194,7 +145,6 @@ def exact_quantiles(
     accuracy: int = 10_000,
     max_candidates: int = 1_000_000,
     buckets: int = 4096,
-    max_passes: int = 24,
     direct_limit: int | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated ``q`` quantile of ``value`` per group.
@@ -226,7 +176,7 @@ def exact_quantiles(
     limit = min(max_candidates, 2 * accuracy if direct_limit is None else direct_limit)
     small = n <= F.lit(limit)
     spread = math.ceil((hi_f - lo_f + 2.0 / accuracy) * 1e6) / 1e6
-    state, rows = settle(
+    state = stored(
         stats.select(
             *by,
             n,
@@ -238,35 +188,21 @@ def exact_quantiles(
             F.when(small, F.col("_mn")).otherwise(F.col("_pa")[0]).alias("_lo"),
             F.when(small, F.col("_mx")).otherwise(F.col("_pa")[1]).alias("_hi"),
             F.when(small, n).otherwise(F.ceil(n * F.lit(spread)) + 2).cast("long").alias("_inside"),
-        )
+        ),
+        "quantile-state",
     )
-    groups = len(rows) if rows is not None else state.count()
-    if groups == 0:
-        return _empty(df, by)
-    state = _narrow(values, state, rows, by, groups, max_candidates, buckets, max_passes)
-    picked, picked_rows = settle(_pick(values, state, by, groups))
-    if picked_rows is not None:
-        failed_any = any(not r["_ok"] for r in picked_rows)
-    else:
-        failed_any = picked.where(~F.col("_ok")).limit(1).count() > 0
-    if failed_any:
+    state = _narrow(values, state, by, max_candidates, buckets)
+    picked = stored(_pick(values, state, by), "quantiles")
+    if picked.where(~F.col("_ok")).limit(1).count():
         # A sketch bracket missed its ranks (possible only for tiny groups or
         # adversarial inputs): restart those groups from their full range.
         retry = picked.where(~F.col("_ok")).select(
             *by, *_STATE, F.col("_mn").alias("_lo"), F.col("_mx").alias("_hi"), F.col("n").alias("_inside"))
-        retry, retry_rows = settle(retry)
-        retry = _narrow(values, retry, retry_rows, by, groups, max_candidates, buckets, max_passes)
-        fixed, _ = settle(_pick(values, retry, by, groups))
-        picked = picked.where(F.col("_ok")).unionByName(fixed)
+        retry = _narrow(values, stored(retry, "quantile-state"), by, max_candidates, buckets)
+        picked = picked.where(F.col("_ok")).unionByName(stored(_pick(values, retry, by), "quantiles"))
     return picked.select(*by, F.col("n").cast("long").alias("n"), F.col("quantile"))
 
 
-def _empty(df: DataFrame, by: list[str]) -> DataFrame:
-    fields = [df.schema[c] for c in by]
-    schema = T.StructType(fields + [T.StructField("n", T.LongType()), T.StructField("quantile", T.DoubleType())])
-    return df.sparkSession.createDataFrame([], schema)
-
-
 def exact_quantile_value(df: DataFrame, value: str, q: float, **kw) -> tuple[int, float | None]:
     """(n, quantile) over all rows; quantile is None when there are no values."""
     row = exact_quantiles(df, value, q, **kw).first()

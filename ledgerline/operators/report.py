@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.numeric import MONEY_TYPE, round_half_even
 from ledgerline.operators import kpi as K
-from ledgerline.operators.quantiles import settle
 from ledgerline.operators.stats import q4_tests
+from ledgerline.sources.shared import stored
 
 D, L, S, B = T.DoubleType(), T.LongType(), T.StringType(), T.BooleanType()
 
@@ -107,13 +107,12 @@ def kpi_report(master: DataFrame, deduped: DataFrame) -> DataFrame:
 
     The cube has one row per (quarter, month, category, region, channel) and
     keeps revenue as an exact decimal sum, so each roll-up equals the direct
-    aggregation. It is computed once (kept on the driver when small, else
-    checkpointed), then every section rolls it up. Return rates (deduplicated rows) and the t-test (row-level
+    aggregation. It is stored once, then every section rolls it up. Return rates (deduplicated rows) and the t-test (row-level
     moments) keep their own pass.
     """
     # Computed once: the sections filter on cube keys, which Catalyst would
     # otherwise push below the aggregation, giving each section its own scan.
-    cube, _ = settle(report_cube(master))
+    cube = stored(report_cube(master), "report-cube")
     summary = cube.agg(_d().alias("_t"), F.sum("_rows").alias("total_orders")).select(
         _r2(F.coalesce(F.col("_t"), F.lit(0.0))).alias("total_revenue"),
         F.col("total_orders").cast("long").alias("total_orders"),

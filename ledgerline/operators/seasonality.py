@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numeric import money_sum, round_half_even
-from ledgerline.operators.lookup import small_side
+from ledgerline.functions.numeric import money_sum, round_scaled
 from ledgerline.operators.quantiles import exact_quantiles
 
 
@@ -14,14 +13,14 @@ def seasonal_revenue(union: DataFrame, month_factors: DataFrame, tolerance: floa
     """Expected line revenue = price x quantity x month factor (2 dp), against the stored revenue.
 
     A month without a factor uses 1.0. ``month_factors`` has one row per
-    month and is broadcast after its size is checked.
+    month.
     """
-    factors = small_side(month_factors.select(F.col("month").alias("_m"), F.col("factor").alias("_f")))
+    factors = month_factors.select(F.col("month").alias("_m"), F.col("factor").alias("_f"))
     j = union.join(factors, F.month("date") == F.col("_m"), "left")
     factor = F.coalesce(F.col("_f"), F.lit(1.0))
     expected = F.when(
         F.col("date").isNotNull() & F.col("unit_price").isNotNull() & F.col("quantity").isNotNull(),
-        round_half_even(F.col("unit_price") * F.col("quantity") * factor, 2),
+        round_scaled(F.col("unit_price") * F.col("quantity") * factor, 2),
     )
     matches = F.when(
         F.col("revenue").isNotNull() & expected.isNotNull(), F.abs(F.col("revenue") - expected) <= F.lit(tolerance + 1e-9)
@@ -37,7 +36,7 @@ def implied_month_factors(union: DataFrame, month_factors: DataFrame) -> DataFra
         & F.col("quantity").isNotNull() & (base > 0)
     ).select(F.month("date").alias("month"), (F.col("revenue") / base).alias("ratio"))
     med = exact_quantiles(rows, "ratio", 0.5, by=["month"])
-    factors = small_side(month_factors.select("month", F.col("factor").alias("configured_factor")))
+    factors = month_factors.select("month", F.col("factor").alias("configured_factor"))
     return (
         med.join(factors, on="month", how="left")
         .select(
@@ -75,7 +74,7 @@ def seasonal_decomposition(master: DataFrame, period: int = 7) -> DataFrame:
     t = daily.select("date", "revenue", trend.alias("trend"), pos.cast("int").alias("position"))
     raw = t.groupBy("position").agg(F.avg(F.col("revenue") - F.col("trend")).alias("_s"))
     seasonal = raw.select("position", (F.col("_s") - F.avg("_s").over(Window.partitionBy())).alias("seasonal"))
-    j = t.join(small_side(seasonal, period), on="position", how="left")
+    j = t.join(seasonal, on="position", how="left")
     return j.select(
         "date", "revenue", "trend", "seasonal",
         (F.col("revenue") - F.col("trend") - F.col("seasonal")).alias("residual"), "position",

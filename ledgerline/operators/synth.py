@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numeric import round_half_even
+from ledgerline.functions.numeric import round_scaled
 from ledgerline.schema import RAW_TYPES, REGIONS
 from ledgerline.sources.tables import FeedSpec
 
@@ -105,14 +105,14 @@ def generate_feed(spark: SparkSession, spec: FeedSpec, catalogue: Catalogue, n:
     products = F.element_at(product_map, cat)
     product = F.element_at(products, (F.floor(u("product") * F.size(products)) + 1).cast("int"))
     day = F.date_add(F.lit(YEAR_START).cast("date"), F.floor(u("date") * DAYS_IN_YEAR).cast("int"))
-    price = round_half_even((lo + u("price") * (hi - lo)) * F.lit(spec.price_factor), 2)
+    price = round_scaled((lo + u("price") * (hi - lo)) * F.lit(spec.price_factor), 2)
     qty = (F.lit(spec.qty_min) + F.floor(u("quantity") * (spec.qty_max - spec.qty_min + 1))).cast("long")
     factor = F.coalesce(
         F.element_at(F.create_map(*[x for m, f in sorted(catalogue.month_factors.items()) for x in (F.lit(m), F.lit(f))]),
                      F.month(day)),
         F.lit(1.0),
     )
-    revenue = round_half_even(price * qty * factor, 2)
+    revenue = round_scaled(price * qty * factor, 2)
     region = _pick(REGIONS, u("region"))
     if feed == "retail_sales":
         region = F.when(u("region_case") < RETAIL_LOWER_REGION, F.lower(region)).otherwise(region)
@@ -132,7 +132,7 @@ def generate_feed(spark: SparkSession, spec: FeedSpec, catalogue: Catalogue, n:
         "revenue": revenue,
         "payment_method": _pick(list(spec.payments), u("payment")) if spec.payments else F.lit(None).cast("string"),
         "customer_id": customer,
-        "discount_pct": round_half_even(F.lit(spec.discount_min) + u("discount") * (spec.discount_max - spec.discount_min), 2),
+        "discount_pct": round_scaled(F.lit(spec.discount_min) + u("discount") * (spec.discount_max - spec.discount_min), 2),
         "is_returned": F.when(u("returned") < spec.return_rate, 1).otherwise(0),
     }
     cols = [canonical[canon].cast(RAW_TYPES[canon]).alias(src) for src, canon in spec.column_map]

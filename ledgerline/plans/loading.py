@@ -49,12 +49,15 @@ def _date_text(mart: SalesMart, feed: str) -> tuple[DataFrame, str]:
     return mart.raw(feed), src
 
 
-def parse_date_strict_job(spark: SparkSession, root: str, feed: str = "online_orders") -> DataFrame:
-    """Line identity and the strictly parsed date of a strict feed; a malformed date fails the job."""
+def parse_date_strict_job(spark: SparkSession, root: str) -> DataFrame:
+    """Line identity and the strictly parsed date of every strict feed's rows; a malformed date fails the job."""
     mart = SalesMart(spark, root)
-    raw, src = _date_text(mart, feed)
-    spec = mart.spec(feed)
-    return raw.select("batch_id", "line_no", parse_date_strict(src, spec.date_pattern, f"{feed}.{src}").alias("date"))
+    parsed = []
+    for spec in mart.specs.values():
+        if not spec.lenient_dates:
+            raw, src = _date_text(mart, spec.feed)
+            parsed.append(raw.select("batch_id", "line_no", parse_date_strict(src, spec.date_pattern, f"{spec.feed}.{src}").alias("date")))
+    return reduce(DataFrame.unionByName, parsed)
 
 
 def parse_date_lenient_job(spark: SparkSession, root: str, feed: str = "retail_sales") -> DataFrame:

@@ -27,7 +27,8 @@ def check_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_required_columns(SalesMart(spark, root).master)
+    """Judges the schema that the stored table's own files have."""
+    return Q.check_required_columns(spark.read.parquet(SalesMart(spark, root).stored_deduped_path()))
 
 
 def check_allowed_values(spark: SparkSession, root: str) -> DataFrame:

@@ -74,15 +74,10 @@ def read_feed_csv(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
     )
 
 
-def generate_feeds(spark: SparkSession, root: str, total: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Split a row budget across the feeds, write them as CSV and report rows and first and last ids.
-
-    The default budget is the number of rows landed in the three feeds.
-    """
+def generate_feeds(spark: SparkSession, root: str, total: int = 15_000, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Split a row budget across the feeds, write them as CSV and report rows and first and last ids."""
     mart = SalesMart(spark, root)
     specs = ordered_specs(mart.specs)
-    if total is None:
-        total = sum(mart.table(s.feed).count() for s in specs)
     paths = write_feeds(spark, root, total, work_dir(spark, "generated_feeds"), seed)
     counts = split_budget(total, specs)
     frames = []

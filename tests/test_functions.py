@@ -66,9 +66,9 @@ def test_strict_dates_pass_tokens_and_fail_on_garbage(spark):
         one(spark, ["2023-02-31"], parse_date_strict("x", "yyyy-M-d"))
 
 
-def test_round_half_even_like_numpy(spark):
-    got = one(spark, [0.125, 0.545, 1.015, 2.675, -0.125], round_half_even(F.col("x"), 2), "double")
-    assert got == [0.12, 0.55, 1.01, 2.68, -0.12]  # the same as numpy.round
+def test_half_cents_round_to_even(spark):
+    got = one(spark, [0.125, 0.545, 1.015, 2.675, -0.125, 1195011.985, 1132339.975, float("inf"), None], round_half_even(F.col("x"), 2), "double")
+    assert got == [0.12, 0.54, 1.02, 2.68, -0.12, 1195011.98, 1132339.98, float("inf"), None]
 
 
 def test_labels(spark):
