@@ -7,14 +7,16 @@ the bound that their set sizes imply are discarded.
 
 Only blocks that can hold a link are multiplied. Two sets with similarity of
 at least t differ in at most (1-t)/t of the smaller one's n-grams, say in d. So
-if all possible n-grams are dealt into d+1 parts, both sets agree in at least
-one part. Each document emits a key per part (a hash of its n-grams there), and
-documents that share a key form a family. Equal sets count as one document
+if all possible n-grams are dealt into parts, and more than d parts hold any of a
+set's own, the other set agrees with it in one of those. Each document emits a
+key per part (a hash of its n-grams there), and documents that share a key form
+a family. Equal sets count as one document
 throughout, so copies are never compared with each other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +35,7 @@ BLOCK_DOCUMENTS = 2500
 BLOCK_NGRAMS = 1_500_000
 # Columns of the dense product computed at once.
 _COLUMNS = 2048
-# How often parts without any n-gram are dealt anew before they count as a key of their own.
+# How often n-grams are dealt anew when too few parts hold any, before empty parts count as well.
 _DEALS = 4
 
 
@@ -58,6 +60,12 @@ class SizeClasses:
         """The most n-grams in which linked sets can differ when the smaller one has up to ``top``."""
         return top * (100 - self.percent) // self.percent
 
+    def parts(self, top: int) -> int:
+        """Parts to deal sets of this range into: one more than the differences, and as many as will stay empty."""
+        least = self.differences(top) + 1
+        empty = least * math.exp(-0.8 * top / least)
+        return least + math.ceil(1.2 * empty + 2 * math.sqrt(empty)) if least > 4 else least
+
     def of(self, size: int) -> list[int]:
         """Upper ends of the ranges in which a set of ``size`` can meet a partner; none if only equal sets link."""
         while self.tops[-1] < size:
@@ -70,7 +78,7 @@ def part_keys(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
     """Keys of one set: linked sets that aren't equal have at least one in common."""
     keys = []
     for top in classes.of(len(grams)):
-        parts = classes.differences(top) + 1
+        parts = classes.parts(top)
         for deal in range(_DEALS):
             dealt = mix(grams ^ U64(0x51ED270B * (deal + 1)))
             part = (dealt % U64(parts)).astype(np.int64)
@@ -78,34 +86,53 @@ def part_keys(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
             np.add.at(sums, part, dealt)
             filled = np.bincount(part, minlength=parts) > 0
             own = mix(sums ^ mix(np.arange(parts, dtype=U64) + U64((top * _DEALS + deal) << 20)))
-            full = filled.all()
-            keys.append(own if full or deal == _DEALS - 1 else own[filled])
-            if full:
+            enough = filled.sum() > classes.differences(top)
+            keys.append(own if deal == _DEALS - 1 and not enough else own[filled])
+            if enough:
                 break
     return np.concatenate(keys) if keys else np.zeros(0, U64)
 
 
-def _profiles(width: int, percent: int):
+def _digest(grams: np.ndarray) -> int:
+    return int(grams.sum(dtype=U64).view(np.int64))
+
+
+def _profiles(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = SizeClasses(percent)
         for batch in batches:
             for texts in text_chunks(batch.column(1)):
                 sets = ngram_sets(texts, width)
-                keys = [part_keys(s, classes).view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(texts.first_row, len(texts)),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([int(s.sum(dtype=U64).view(np.int64)) for s in sets], pa.int64()),
-                        pa.array([int(mix(s ^ U64(0xABCDEF12345)).sum(dtype=U64).view(np.int64)) for s in sets], pa.int64()),
-                        pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), pa.array(np.concatenate(keys))),
+                        pa.array([_digest(s) for s in sets], pa.int64()),
+                        pa.array([_digest(mix(s ^ U64(0xABCDEF12345))) for s in sets], pa.int64()),
                     ],
-                    names=["id", "n_ngrams", "set_1", "set_2", "keys"],
+                    names=["id", "n_ngrams", "set_1", "set_2"],
                 )
 
     return run
 
 
+def _keys(width: int, percent: int):
+    """Rows (set, key). A task emits each set once, however many copies of it there are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, seen = SizeClasses(percent), set()
+        for batch in batches:
+            for texts in text_chunks(batch.column(0)):
+                new = {_digest(s): s for s in ngram_sets(texts, width)}
+                new = {digest: s for digest, s in new.items() if digest not in seen}
+                seen.update(new)
+                keys = [part_keys(s, classes) for s in new.values()]
+                if keys:
+                    owner = np.repeat(np.array(list(new), np.int64), [len(k) for k in keys])
+                    yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate(keys).view(np.int64))], names=["set_1", "key"])
+
+    return run
+
+
 def overlap_links(sets: list[np.ndarray], percent: int, split: np.ndarray | None = None) -> np.ndarray:
     """Matrix of linked sets: the incidence matrix times its transpose, kept where 100 * overlap >= percent * union.
 
@@ -184,15 +211,15 @@ def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = stored(source.mapInArrow(_profiles(width, percent), "id long, n_ngrams long, set_1 long, set_2 long, keys array<long>"), "ngram-profiles")
-    same_set = Window.partitionBy("set_1", "set_2").orderBy("id")
-    distinct = profiles.where("n_ngrams > 0 and id is not null").groupBy("set_1", "set_2").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.max("n_ngrams").alias("n"))
-    firsts = profiles.where("size(keys) > 0 and id is not null").withColumn("nth", F.row_number().over(same_set)).where("nth = 1")
-    by_key = firsts.select("id", F.explode("keys").alias("key"))
-    met = by_key.withColumn("first_id", F.min("id").over(Window.partitionBy("key"))).where("id <> first_id")
-    relatives = connected_components(met.select(F.col("id").alias("u"), F.col("first_id").alias("v")))
-    members = relatives.select("node", F.col("root").alias("family")).unionByName(relatives.select(F.col("root").alias("node"), F.col("root").alias("family")).distinct())
-    members = stored(members.join(distinct.withColumnRenamed("first_id", "node"), "node").select("node", "family", "copies", "n"), "ngram-families")
+    profiles = stored(source.mapInArrow(_profiles(width), "id long, n_ngrams long, set_1 long, set_2 long"), "ngram-profiles")
+    known = profiles.where("n_ngrams > 0 and id is not null")
+    distinct = known.groupBy("set_1", "set_2").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.max("n_ngrams").alias("n"))
+    by_key = source.where("id is not null").select("text").mapInArrow(_keys(width, percent), "set_1 long, key long")
+    met = by_key.withColumn("least", F.min("set_1").over(Window.partitionBy("key"))).where("set_1 <> least")
+    relatives = connected_components(met.select(F.col("set_1").alias("u"), F.col("least").alias("v")))
+    families = relatives.select(F.col("node").alias("set_1"), F.col("root").alias("family"))
+    families = families.unionByName(families.select(F.col("family").alias("set_1"), "family").distinct())
+    members = stored(families.join(distinct, "set_1").select(F.col("first_id").alias("node"), "family", "copies", "n"), "ngram-families")
 
     sizes = members.groupBy("family").agg(F.count("*").alias("members"), F.sum("n").alias("grams"))
     sizes = sizes.withColumn("blocks", F.greatest(F.ceil(F.col("members") / BLOCK_DOCUMENTS), F.ceil(F.col("grams") / BLOCK_NGRAMS)).cast("int"))
