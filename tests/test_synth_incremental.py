@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.conform import conform_feed
 from ledgerline.operators.synth import Catalogue, generate_feed, split_budget, text_date_format
 from ledgerline.plans import incremental as INC
 from ledgerline.plans.mart import SalesMart
+from ledgerline.sources import stores
 
 
 def test_text_date_format():
@@ -72,6 +74,25 @@ def test_incremental_runs_resume_and_equal_full_build(spark, sf_small, scratch):
     assert dd == sorted(map(tuple, mart.deduped.collect()), key=str)
 
 
+@pytest.mark.parametrize("folder", ["bronze", "processed", "master", "deduped", "current"])
+def test_incremental_load_stopped_before_any_write(spark, sf_small, scratch, monkeypatch, folder):
+    INC.load_run(spark, sf_small, scratch, max_batches=40)
+    write = stores.write_parquet
+
+    def stop(df, path):
+        if path.startswith(f"{scratch}/{folder}/"):
+            raise InterruptedError(path)
+        write(df, path)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stores, "write_parquet", stop)
+        with pytest.raises(InterruptedError):
+            INC.load_run(spark, sf_small, scratch)
+    INC.load_run(spark, sf_small, scratch)
+    got, want = INC.stored_master(spark, scratch), SalesMart(spark, sf_small).master
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_generate_feeds_round_trip(spark, sf_small):
     from ledgerline.plans import synthetic
 
