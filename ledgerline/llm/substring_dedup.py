@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.few_ids import join_few
-from ledgerline.llm.text_arrays import U64, Texts, Words, find_words, least_in_window, rolling_hashes, text_chunks
+from ledgerline.llm.text_arrays import U64, Texts, Words, find_words, least_in_window, rolling_hashes, span_hashes, text_chunks
 from ledgerline.sources.shared import stored
 
 # Words per anchor.
@@ -130,7 +131,19 @@ def _anchors(window: int):
     return run
 
 
+def _later_copies(content: np.ndarray, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which passages have the same content as an earlier one of these."""
+    order = np.lexsort((place, ids, content))
+    new = np.r_[True, content[order][1:] != content[order][:-1]][: len(order)]
+    earliest = order[new][np.cumsum(new) - 1]
+    later = np.zeros(len(order), bool)
+    later[order] = (ids[order] != ids[earliest]) | (place[order] != place[earliest])
+    return later
+
+
 def _passages(window: int):
+    """Passages around the wanted anchors; copies of an earlier passage in the same chunk are settled here and carry no text."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_chunks(batch.column(1)):
@@ -140,9 +153,11 @@ def _passages(window: int):
                 cut = np.searchsorted(first, words.bounds)
                 wanted = np.concatenate([np.isin(anchors[a:b].view(np.int64), batch.column(2)[texts.first_row + i].values.to_numpy()) for i, (a, b) in enumerate(zip(cut[:-1].tolist(), cut[1:].tolist(), strict=True))])
                 anchors, first, end, owner = anchors[wanted], first[wanted], end[wanted], owner[wanted]
-                ids = batch.column(0).slice(texts.first_row, len(texts)).to_numpy()
-                text = [texts.data[a:b].tobytes().decode() for a, b in zip(words.start[first].tolist(), words.end[end - 1].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(ids[owner], pa.int64()), pa.array(first - words.bounds[owner], pa.int64()), pa.array(text, pa.string())], names=["anchor", "id", "first", "text"])
+                ids, place = batch.column(0).slice(texts.first_row, len(texts)).to_numpy()[owner], first - words.bounds[owner]
+                repeat = _later_copies(span_hashes(words.hashes, first, end), ids, place)
+                spans = zip(words.start[first].tolist(), words.end[end - 1].tolist(), repeat.tolist(), strict=True)
+                text = [None if known else texts.data[a:b].tobytes().decode() for a, b, known in spans]
+                yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(ids, pa.int64()), pa.array(place, pa.int64()), pa.array(place + end - first, pa.int64()), pa.array(text, pa.string())], names=["anchor", "id", "first", "end", "text"])
 
     return run
 
@@ -152,7 +167,10 @@ _SPANS = pa.schema([("id", pa.int64()), ("first", pa.int64()), ("end", pa.int64(
 
 def _search(window: int):
     def run(group: pa.Table) -> pa.Table:
-        group = group.select(["id", "first", "text"]).sort_by([("id", "ascending"), ("first", "ascending")])
+        settled = group.filter(pc.is_null(group["text"])).select(_SPANS.names).cast(_SPANS)
+        group = group.filter(pc.is_valid(group["text"])).select(["id", "first", "text"]).sort_by([("id", "ascending"), ("first", "ascending")])
+        if not len(group):
+            return settled
         ids, firsts = group["id"].to_numpy(), group["first"].to_numpy()
         # A passage that equals an earlier one as a whole needs no search; only different ones are indexed.
         texts = group["text"].combine_chunks().dictionary_encode()
@@ -182,7 +200,7 @@ def _search(window: int):
         doc, at = ids_of[own][later][order], at[later][order]
         new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (np.diff(at) > 1)]) if len(at) else np.zeros(0, np.int64)
         last = np.r_[new[1:], len(at)].astype(np.int64)[: len(new)] - 1
-        return pa.Table.from_arrays(
+        found = pa.Table.from_arrays(
             [
                 pa.array(np.r_[doc[new], ids[whole]]),
                 pa.array(np.r_[at[new], firsts[whole]]),
@@ -190,6 +208,7 @@ def _search(window: int):
             ],
             schema=_SPANS,
         )
+        return pa.concat_tables([found, settled])
 
     return run
 
@@ -227,9 +246,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # An anchor that only one document has may still occur in it twice.
     wanted = met.unionByName(known.select("id", F.explode("twice").alias("anchor"))).groupBy("id").agg(F.collect_set("anchor").alias("wanted"))
     candidates = stored(join_few(rows, stored(wanted, "repeated-anchors")), "repeat-candidates")
-    passages = candidates.mapInArrow(_passages(window), "anchor long, id long, first long, text string")
+    passages = candidates.mapInArrow(_passages(window), "anchor long, id long, first long, end long, text string")
     anchors_left = candidates.agg(F.sum(F.size("wanted"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(1 + anchors_left // SHARD_ANCHORS))
+    place = F.when(F.col("text").isNull(), F.xxhash64("id", "first")).otherwise(F.xxhash64("anchor"))
+    shard = F.pmod(place, F.lit(1 + anchors_left // SHARD_ANCHORS))
     spans = passages.groupBy(shard.alias("shard")).applyInArrow(_search(window), "id long, first long, end long")
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
     cut = candidates.select("id", "text").join(spans, "id").select("id", "text", "spans").mapInArrow(_cut, "id long, n_removed long, kept_text string")
