@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numeric import growth_pct, money_sum, pct, round_half_even, safe_div
+from ledgerline.functions.numeric import MONEY_TYPE, growth_pct, money_sum, pct, round_half_even, safe_div
 
 QUARTERS = (1, 2, 3, 4)
 
@@ -157,22 +157,23 @@ SHARE_DIMENSIONS = ("category", "region", "channel", "payment_method")
 def share_of_total(master: DataFrame, dimensions: tuple[str, ...] = SHARE_DIMENSIONS) -> DataFrame:
     """Each group's percentage of revenue, per dimension, in one pass over the master.
 
-    Rows are expanded to one (dimension, value) pair per dimension before the
-    aggregation, which then combines them map-side like grouping sets do.
+    The master is summed by all dimensions together; only those few groups are
+    then expanded to one (dimension, value) pair per dimension.
     """
+    groups = master.groupBy(*dimensions).agg(F.sum(F.col("revenue").cast(MONEY_TYPE)).alias("_r"))
     pairs = F.inline(
         F.array(
             *[
-                F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"), F.col("revenue").alias("revenue"))
+                F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"), F.col("_r").alias("_r"))
                 for d in dimensions
             ]
         )
     )
     g = (
-        master.select(pairs)
+        groups.select(pairs)
         .where(F.col("value").isNotNull())
         .groupBy("dimension", "value")
-        .agg(money_sum(F.col("revenue")).alias("revenue"))
+        .agg(F.sum("_r").cast("double").alias("revenue"))
     )
     total = F.sum("revenue").over(Window.partitionBy("dimension"))
     return g.select("dimension", "value", "revenue", round_half_even(pct(F.col("revenue"), total), 1).alias("share_pct")).orderBy(

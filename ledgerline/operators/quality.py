@@ -7,13 +7,11 @@ row-level checks of one table fuse into a single aggregation.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.numeric import money_sum, round_half_even
+from ledgerline.functions.numeric import MONEY_TYPE, round_half_even
 from ledgerline.operators.kpi import quarter_growth
 from ledgerline.schema import REQUIRED_COLUMNS
 
@@ -27,6 +25,8 @@ CHECK_SCHEMA = T.StructType(
 )
 
 NOT_NULL_COLUMNS = ("date", "revenue", "category", "region")
+# The checks whose rows make up the quality gate.
+GATE_CHECKS = ("min_rows", "not_null", "positive", "q4_growth")
 
 
 class QualityGateError(RuntimeError):
@@ -43,9 +43,17 @@ def _rows(agg: DataFrame, specs: list[tuple[str, str, Column, Column]]) -> DataF
     return agg.select(F.inline(F.array(*structs)))
 
 
-def check_min_rows(master: DataFrame, min_rows: int = 10_000) -> DataFrame:
-    agg = master.agg(F.count(F.lit(1)).alias("_n"))
-    return _rows(agg, [("min_rows", "rows", F.col("_n"), F.col("_n") >= min_rows)])
+# Aggregates over the table, and check rows (check, subject, observed, passed) over their results.
+Check = tuple[list[Column], list[tuple[str, str, Column, Column]]]
+
+
+def _checked(master: DataFrame, *checks: Check) -> DataFrame:
+    """The rows of several checks from one aggregation of the table."""
+    return _rows(master.agg(*[a for aggs, _ in checks for a in aggs]), [row for _, rows in checks for row in rows])
+
+
+def _min_rows(min_rows: int) -> Check:
+    return [F.count(F.lit(1)).alias("_n")], [("min_rows", "rows", F.col("_n"), F.col("_n") >= min_rows)]
 
 
 def _null(c: str, dtype: T.DataType) -> Column:
@@ -55,16 +63,28 @@ def _null(c: str, dtype: T.DataType) -> Column:
     return col.isNull()
 
 
-def check_not_null(master: DataFrame, columns: tuple[str, ...] = NOT_NULL_COLUMNS) -> DataFrame:
+def _not_null(master: DataFrame, columns: tuple[str, ...]) -> Check:
     types = {f.name: f.dataType for f in master.schema.fields}
-    agg = master.agg(*[F.count_if(_null(c, types[c])).alias(f"_n_{c}") for c in columns])
-    return _rows(agg, [("not_null", c, F.col(f"_n_{c}"), F.col(f"_n_{c}") == 0) for c in columns])
+    aggs = [F.count_if(_null(c, types[c])).alias(f"_n_{c}") for c in columns]
+    return aggs, [("not_null", c, F.col(f"_n_{c}"), F.col(f"_n_{c}") == 0) for c in columns]
 
 
-def check_positive(master: DataFrame, column: str = "revenue") -> DataFrame:
+def _positive(column: str) -> Check:
     c = F.col(column)
-    agg = master.agg(F.count_if(c.isNull() | F.isnan(c) | (c <= 0)).alias("_bad"))
-    return _rows(agg, [("positive", column, F.col("_bad"), F.col("_bad") == 0)])
+    aggs = [F.count_if(c.isNull() | F.isnan(c) | (c <= 0)).alias("_bad")]
+    return aggs, [("positive", column, F.col("_bad"), F.col("_bad") == 0)]
+
+
+def check_min_rows(master: DataFrame, min_rows: int = 10_000) -> DataFrame:
+    return _checked(master, _min_rows(min_rows))
+
+
+def check_not_null(master: DataFrame, columns: tuple[str, ...] = NOT_NULL_COLUMNS) -> DataFrame:
+    return _checked(master, _not_null(master, columns))
+
+
+def check_positive(master: DataFrame, column: str = "revenue") -> DataFrame:
+    return _checked(master, _positive(column))
 
 
 def check_growth(master: DataFrame) -> DataFrame:
@@ -97,18 +117,18 @@ def check_unique_key(master: DataFrame, key: str = "transaction_id") -> DataFram
 
 def check_reconciliation(master: DataFrame) -> DataFrame:
     """Rounded category shares sum to about 100; channel sums match total revenue."""
-    cats = master.where(F.col("category").isNotNull()).groupBy("category").agg(money_sum(F.col("revenue")).alias("_r"))
-    cat_total = cats.agg(F.sum("_r").alias("_t"))
-    share_sum = (
-        cats.crossJoin(F.broadcast(cat_total))
-        .agg(F.sum(round_half_even(F.try_divide(F.col("_r"), F.col("_t")) * 100, 1)).alias("_share"))
+    revenue = F.sum(F.col("revenue").cast(MONEY_TYPE))
+    groups = master.groupBy("category", F.col("channel").isNotNull().alias("_channel")).agg(revenue.alias("_r"))
+    # One row per category from here on.
+    cats = groups.groupBy("category").agg(F.sum("_r").alias("_r"), F.sum(F.when(F.col("_channel"), F.col("_r"))).alias("_ch"))
+    known = F.when(F.col("category").isNotNull(), F.col("_r")).cast("double")
+    share = round_half_even(F.try_divide(known, F.sum(known).over(Window.partitionBy())) * 100, 1)
+    sums = cats.withColumn("_s", share).agg(
+        F.sum("_s").alias("_share"), F.sum("_ch").cast("double").alias("_ch"), F.sum("_r").cast("double").alias("_all")
     )
-    chan = master.where(F.col("channel").isNotNull()).agg(money_sum(F.col("revenue")).alias("_ch"))
-    total = master.agg(money_sum(F.col("revenue")).alias("_all"))
-    j = share_sum.crossJoin(chan).crossJoin(total)
     diff = F.try_divide(F.abs(F.coalesce(F.col("_ch"), F.lit(0.0)) - F.col("_all")), F.abs(F.col("_all")))
     return _rows(
-        j,
+        sums,
         [
             ("reconciliation", "category_share_sum", F.col("_share"), F.abs(F.col("_share") - 100) < 0.5),
             ("reconciliation", "channel_total", diff, diff <= 1e-6),
@@ -133,7 +153,7 @@ def quality_gate(master: DataFrame, growth: DataFrame | None = None, min_rows: i
     raised afterwards.
     """
     growth = growth if growth is not None else check_growth(master)
-    gate = union_checks([check_min_rows(master, min_rows), check_not_null(master), check_positive(master), growth])
+    gate = _checked(master, _min_rows(min_rows), _not_null(master, NOT_NULL_COLUMNS), _positive("revenue")).unionByName(growth)
     if not fail_on_error:
         return gate
     rows = gate.collect()
@@ -141,11 +161,3 @@ def quality_gate(master: DataFrame, growth: DataFrame | None = None, min_rows: i
     if failed:
         raise QualityGateError("quality checks failed: " + ", ".join(failed))
     return master.sparkSession.createDataFrame(rows, CHECK_SCHEMA)
-
-
-def union_checks(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def empty_checks(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], CHECK_SCHEMA)

@@ -1,4 +1,8 @@
-"""Jobs that store the master, its report and its partitioned copy, and read them back."""
+"""Jobs that store the master, its report and its partitioned copy, and read them back.
+
+Each takes the folder to store in, by default a new one. A later run into the
+same folder replaces what readers get (see ``ledgerline.sources.versions``).
+"""
 
 from __future__ import annotations
 
@@ -10,26 +14,40 @@ from pyspark.sql import functions as F
 from ledgerline.functions.numeric import money_sum
 from ledgerline.operators import report as R
 from ledgerline.operators.cleaning import cleaning_audit
+from ledgerline.operators.quality import GATE_CHECKS
 from ledgerline.plans.mart import SalesMart, work_dir
+from ledgerline.plans.quality import stored_quality_gate
 from ledgerline.schema import MASTER_COLUMNS, MASTER_SCHEMA
-from ledgerline.sources import stores
+from ledgerline.sources import stores, versions
 
 
 @dataclass
 class StoredMart:
-    """Where one build wrote its tables."""
+    """The tables of one build, by the folder that holds them."""
+
+    folder: str
+
+    @property
+    def master(self) -> str:
+        return f"{self.folder}/master"
 
-    master: str
-    deduped: str
-    audit: str
-    report: str
+    @property
+    def deduped(self) -> str:
+        return f"{self.folder}/deduped"
 
+    @property
+    def audit(self) -> str:
+        return f"{self.folder}/audit"
 
-def store_master(spark: SparkSession, root: str, out_dir: str | None = None) -> StoredMart:
-    """The cleaning job: master, deduplicated table with returns, audit row and KPI report, replaced."""
+    @property
+    def report(self) -> str:
+        return f"{self.folder}/report"
+
+
+def write_mart(spark: SparkSession, root: str, folder: str) -> StoredMart:
+    """The cleaning job: master, deduplicated table with returns, audit row and KPI report as one unpublished version."""
     mart = SalesMart(spark, root)
-    out = (out_dir or work_dir(spark, "mart")).rstrip("/")
-    paths = StoredMart(f"{out}/master", f"{out}/deduped", f"{out}/audit", f"{out}/report")
+    paths = StoredMart(versions.new_version(spark, folder))
     stores.write_parquet(mart.master, paths.master)
     stores.write_parquet(mart.deduped, paths.deduped)
     clean = mart.clean
@@ -40,16 +58,24 @@ def store_master(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return paths
 
 
-def build_master(spark: SparkSession, root: str) -> DataFrame:
+def store_master(spark: SparkSession, root: str, folder: str | None = None) -> StoredMart:
+    """Runs the cleaning job and publishes its tables in ``folder``."""
+    paths = write_mart(spark, root, folder or work_dir(spark, "mart"))
+    versions.publish(spark, paths.folder)
+    return paths
+
+
+def build_master(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Load, conform, union and clean the feeds; store the tables; return the stored master."""
-    paths = store_master(spark, root)
+    paths = store_master(spark, root, folder)
     return spark.read.schema(MASTER_SCHEMA).parquet(paths.master).select(*MASTER_COLUMNS)
 
 
-def master_csv_export(spark: SparkSession, root: str) -> DataFrame:
+def master_csv_export(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write the master as headed CSV (replacing any earlier export) and return what was written."""
-    path = work_dir(spark, "master_csv")
+    path = versions.new_version(spark, folder or work_dir(spark, "master_csv"))
     stores.write_master_csv(SalesMart(spark, root).master, path)
+    versions.publish(spark, path)
     return stores.read_master_csv(spark, path)
 
 
@@ -66,10 +92,11 @@ def kpi_report(spark: SparkSession, root: str) -> DataFrame:
     return R.kpi_report(mart.master, mart.deduped)
 
 
-def report_json_export(spark: SparkSession, root: str) -> DataFrame:
+def report_json_export(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write the KPI report as JSON and return it read back with the declared schema."""
-    path = work_dir(spark, "report")
+    path = versions.new_version(spark, folder or work_dir(spark, "report"))
     stores.write_report_json(kpi_report(spark, root), path)
+    versions.publish(spark, path)
     return stores.read_report_json(spark, path, R.REPORT_SCHEMA)
 
 
@@ -80,10 +107,11 @@ def report_json_scan(spark: SparkSession, root: str) -> DataFrame:
     return R.report_headline(stores.read_report_json(spark, path, R.REPORT_SCHEMA))
 
 
-def master_partitioned_store(spark: SparkSession, root: str) -> DataFrame:
+def master_partitioned_store(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Store the master partitioned by year and quarter; rows and revenue per partition written."""
-    path = work_dir(spark, "master_by_quarter")
+    path = versions.new_version(spark, folder or work_dir(spark, "master_by_quarter"))
     stores.write_partitioned(SalesMart(spark, root).master, path, ["year", "quarter"])
+    versions.publish(spark, path)
     stored = spark.read.parquet(path)
     return (
         stored.groupBy("year", "quarter")
@@ -91,3 +119,21 @@ def master_partitioned_store(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("year").cast("int"), F.col("quarter").cast("int"), "rows", "revenue")
         .orderBy("year", "quarter")
     )
+
+
+def publish_master(
+    spark: SparkSession, root: str, folder: str | None = None, blocking: tuple[str, ...] = GATE_CHECKS, min_rows: int = 10_000
+) -> DataFrame:
+    """Store a new master and report, run the quality gate on them, and publish both if the ``blocking`` checks pass.
+
+    Otherwise readers of ``folder`` keep the version published before. Returns
+    one row: the new master's rows, the failed checks and whether it was published.
+    """
+    paths = write_mart(spark, root, folder or work_dir(spark, "published_master"))
+    checks = stored_quality_gate(spark, paths.master, paths.report, fail_on_error=False, min_rows=min_rows).collect()
+    passed = all(c["passed"] for c in checks if c["check"] in blocking)
+    if passed:
+        versions.publish(spark, paths.folder)
+    rows = next(int(c["observed"]) for c in checks if c["check"] == "min_rows")
+    failed = sorted(f"{c['check']}:{c['subject']}" for c in checks if not c["passed"])
+    return spark.createDataFrame([(rows, failed, passed)], "rows bigint, failed_checks array<string>, published boolean")

@@ -12,10 +12,12 @@ from pyspark.sql import types as T
 from ledgerline.functions.dates import parse_date_lenient, parse_date_strict
 from ledgerline.functions.numeric import pct, round_half_even
 from ledgerline.functions.text import is_null_token, is_padded, title_case
+from ledgerline.operators import conform
 from ledgerline.operators.conform import conform_feed
 from ledgerline.plans.mart import SalesMart
 from ledgerline.schema import LANDING_COLUMNS, RAW_TYPES
-from ledgerline.sources.tables import ordered_specs, read_table
+from ledgerline.sources.feed_files import read_feed_files
+from ledgerline.sources.tables import FeedSpec, ordered_specs, read_table
 
 
 def conform_schema(spark: SparkSession, root: str, feed: str = "online_orders") -> DataFrame:
@@ -49,6 +51,11 @@ def _date_text(mart: SalesMart, feed: str) -> tuple[DataFrame, str]:
     return mart.raw(feed), src
 
 
+def import_feed_files(spark: SparkSession, folder: str, specs: dict[str, FeedSpec]) -> DataFrame:
+    """All feeds conformed and stacked from their CSV files in ``<folder>/<feed>``."""
+    return conform.union_feeds([conform_feed(read_feed_files(spark, f"{folder}/{s.feed}", s), s) for s in ordered_specs(specs)])
+
+
 def parse_date_strict_job(spark: SparkSession, root: str) -> DataFrame:
     """Line identity and the strictly parsed date of every strict feed's rows; a malformed date fails the job."""
     mart = SalesMart(spark, root)

@@ -17,7 +17,7 @@ from ledgerline.operators.report import REPORT_SCHEMA, kpi_report
 from ledgerline.operators.synth import Catalogue, generate_feed, split_budget
 from ledgerline.plans.mart import SalesMart, work_dir
 from ledgerline.schema import CONFORMED_SCHEMA, LANDING_TYPES, MASTER_SCHEMA, RAW_TYPES
-from ledgerline.sources import stores
+from ledgerline.sources import stores, versions
 from ledgerline.sources.tables import FeedSpec, ordered_specs
 
 DEFAULT_SEED = 42
@@ -74,11 +74,16 @@ def read_feed_csv(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
     )
 
 
-def generate_feeds(spark: SparkSession, root: str, total: int = 15_000, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Split a row budget across the feeds, write them as CSV and report rows and first and last ids."""
+def generate_feeds(spark: SparkSession, root: str, total: int = 15_000, seed: int = DEFAULT_SEED, folder: str | None = None) -> DataFrame:
+    """Split a row budget across the feeds, write them as CSV and report rows and first and last ids.
+
+    A later run into the same ``folder`` replaces the files that readers get.
+    """
     mart = SalesMart(spark, root)
     specs = ordered_specs(mart.specs)
-    paths = write_feeds(spark, root, total, work_dir(spark, "generated_feeds"), seed)
+    version = versions.new_version(spark, folder or work_dir(spark, "generated_feeds"))
+    paths = write_feeds(spark, root, total, version, seed)
+    versions.publish(spark, version)
     counts = split_budget(total, specs)
     frames = []
     for spec in specs:

@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+def _children(spark: SparkSession, path: str) -> list:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
     if not fs.exists(p):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return list(fs.listStatus(p))
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    return sorted(s.getPath().getName() for s in _children(spark, path) if s.isDirectory())
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    return sorted(s.getPath().getName() for s in _children(spark, path) if s.isFile())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
