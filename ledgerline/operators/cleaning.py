@@ -174,26 +174,27 @@ def cleaning_rejects(union_with_identity: DataFrame, medians: DataFrame, cap: fl
 
     ``union_with_identity`` must carry ``_file`` and ``_row``, which with
     ``source_rank`` identify a row and tell verbatim copies apart. The kept
-    row of each id is found by aggregation, then matched back by that
-    identity, so no key is hot.
+    row of each id is found by aggregation. Only ids that occur more than once
+    are joined back to the rows, to tell the kept row from its duplicates.
     """
+    out = ["source_rank", "batch_id", "line_no", "transaction_id", "reason"]
     rows = annotate_removals(union_with_identity, medians, cap)
+    early = rows.where(F.col("reason").isNotNull()).select(*out)
     survivors = rows.where(F.col("reason").isNull())
-    winners = (
-        survivors.groupBy("transaction_id")
-        .agg(F.min(F.struct(*ORDER_KEYS, "_file", "_row")).alias("_w"))
-        .select(F.col("_w.source_rank").alias("source_rank"), F.col("_w._file").alias("_file"),
-                F.col("_w._row").alias("_row"), F.lit(True).alias("_win"))
+    ids = survivors.groupBy("transaction_id").agg(
+        F.min(F.struct(*ORDER_KEYS, "_file", "_row", "is_returned")).alias("_w"), F.count(F.lit(1)).alias("_n")
     )
-    flagged = rows.join(winners, on=["source_rank", "_file", "_row"], how="left")
-    reason = F.coalesce(
-        F.col("reason"),
-        F.when(F.col("_win").isNull(), F.lit("duplicate")),
-        F.when(F.coalesce(F.col("is_returned") != 0, F.lit(True)), F.lit("returned")),
+    returned = ids.where(F.coalesce(F.col("_w.is_returned") != 0, F.lit(True))).select(
+        "_w.source_rank", "_w.batch_id", "_w.line_no", "transaction_id", F.lit("returned").alias("reason")
     )
-    return flagged.select("source_rank", "batch_id", "line_no", "transaction_id", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+    repeated = ids.where("_n > 1").select(F.col("transaction_id").alias("_id"), F.struct("_w.source_rank", "_w._file", "_w._row").alias("_kept"))
+    duplicates = (
+        survivors.join(repeated, F.col("transaction_id").eqNullSafe(F.col("_id")))
+        .where(F.struct("source_rank", "_file", "_row") != F.col("_kept"))
+        .withColumn("reason", F.lit("duplicate"))
+        .select(*out)
     )
+    return early.unionByName(duplicates).unionByName(returned)
 
 
 def cleaning_audit(union: DataFrame, medians: DataFrame, cap: float | None, feed_ranks: dict[str, int]) -> DataFrame:

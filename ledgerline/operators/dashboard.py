@@ -20,6 +20,7 @@ from ledgerline.functions.labels import (
     signed_whole_percent_label,
 )
 from ledgerline.functions.numeric import money_sum, pct, round_half_even, safe_div
+from ledgerline.operators.kpi import QUARTERS
 
 
 def _all() -> Window:
@@ -90,20 +91,17 @@ def dash_heatmap(master: DataFrame, threshold: float = 0.6) -> DataFrame:
     """Category x quarter cells in millions; cells above 60% of the largest are highlighted.
 
     Every category meets every quarter present: the cells come from a pivot
-    over the quarters present (at most four values), unpivoted back to rows,
-    so an empty cell is NULL, is not highlighted and does not affect the
-    largest cell.
+    over the four quarters, unpivoted back to rows, so an empty cell is NULL,
+    is not highlighted and does not affect the largest cell.
     """
-    quarters = sorted(r[0] for r in master.select("quarter").distinct().collect() if r[0] is not None)
-    if not quarters:
-        return master.sparkSession.createDataFrame(
-            [], "category string, quarter int, revenue_millions double, label string, highlight boolean")
-    known = master.where(F.col("category").isNotNull())
-    wide = known.groupBy("category").pivot("quarter", quarters).agg(_rev())
-    cells = wide.select(
-        "category",
-        F.inline(F.array(*[F.struct(F.lit(q).cast("int").alias("quarter"), F.col(f"`{q}`").alias("_rev")) for q in quarters])),
-    )
+    wide = master.groupBy("category").pivot("quarter", list(QUARTERS)).agg(_rev().alias("rev"), F.count(F.lit(1)).alias("n"))
+    present = [F.coalesce(F.max(F.col(f"{q}_n")).over(_all()), F.lit(0)) > 0 for q in QUARTERS]
+    quarters = F.array(*[
+        F.struct(F.lit(q).cast("int").alias("quarter"), F.col(f"{q}_rev").alias("_rev"), p.alias("_present"))
+        for q, p in zip(QUARTERS, present, strict=True)
+    ])
+    cells = wide.select("category", quarters.alias("_quarters")).select("category", F.inline("_quarters"))
+    cells = cells.where(F.col("category").isNotNull() & F.col("_present"))
     millions = F.col("_rev") / F.lit(1e6)
     top = F.max(millions).over(_all())
     return cells.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,18 +22,19 @@ def approx_distinct_by(master: DataFrame, key: str = "channel", value: str = "cu
 
 
 def heavy_hitters(master: DataFrame, key: str = "customer_id", phi: float = 0.01) -> DataFrame:
-    """Keys holding at least ``phi`` of all rows, with their row counts.
+    """Keys holding at least ``phi`` of all rows, with their approximate row counts.
 
-    Counts come from a distributed hash aggregation (combined map-side), so
-    they are exact; the total row count is taken from the same aggregated
-    counts. Only keys at or above the threshold are returned.
+    One pass with a frequent-items sketch, whose size doesn't depend on the
+    number of keys. Counts are never too low and at most ``phi`` / 10 of all
+    rows too high, so no key at or above the threshold is missed.
     """
-    counts = master.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    total = counts.agg(F.sum("_c").alias("_n"))
+    # The sketch errs by at most about 3.5 / tracked of all rows; this leaves a tenth of that at phi = 0.01.
+    tracked = min(1_000_000, math.ceil(350 / phi))
+    most = math.ceil(1.2 / phi) + 1
+    sketch = master.agg(F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k({key}, {most}, {tracked})").alias("_top"))
     return (
-        counts.where(F.col(key).isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col("_c") >= F.lit(phi) * F.col("_n"))
-        .select(key, F.col("_c").alias("approx_orders"))
+        sketch.select("_n", F.inline("_top").alias(key, "approx_orders"))
+        .where(F.col(key).isNotNull() & (F.col("approx_orders") >= F.lit(phi) * F.col("_n")))
+        .select(key, "approx_orders")
         .orderBy(F.desc("approx_orders"), key)
     )

@@ -14,8 +14,9 @@ from ledgerline.functions.numeric import pct, round_half_even
 from ledgerline.functions.text import is_null_token, is_padded, title_case
 from ledgerline.operators import conform
 from ledgerline.operators.conform import conform_feed
-from ledgerline.plans.mart import SalesMart
+from ledgerline.plans.mart import SalesMart, work_dir
 from ledgerline.schema import LANDING_COLUMNS, RAW_TYPES
+from ledgerline.sources import stores, versions
 from ledgerline.sources.feed_files import read_feed_files
 from ledgerline.sources.tables import FeedSpec, ordered_specs, read_table
 
@@ -201,8 +202,11 @@ def batch_checks(raw: DataFrame, conformed: DataFrame, feed: str, date_src: str,
     )
 
 
-def batch_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
-    """Check rows for every landed batch of the three feeds (whole-table form)."""
+def batch_quality_monitor(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stores one check row for every landed batch of the three feeds and returns the stored rows.
+
+    A later run into the same ``folder`` replaces the rows that readers get, so no batch counts twice.
+    """
     mart = SalesMart(spark, root)
     frames = []
     for spec in ordered_specs(mart.specs):
@@ -212,4 +216,8 @@ def batch_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
             batch_checks(raw, conform_feed(raw, lenient), spec.feed, spec.source_of["date"], spec.date_pattern,
                          not spec.lenient_dates)
         )
-    return reduce(lambda a, b: a.unionByName(b), frames).orderBy("batch_id")
+    checks = reduce(lambda a, b: a.unionByName(b), frames)
+    version = versions.new_version(spark, folder or work_dir(spark, "batch_checks"))
+    stores.write_parquet(checks, version)
+    versions.publish(spark, version)
+    return spark.read.schema(checks.schema).parquet(version).orderBy("batch_id")

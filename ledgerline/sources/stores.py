@@ -98,8 +98,12 @@ def read_report_json(spark: SparkSession, path: str, schema: T.StructType, multi
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Parquet table partitioned by ``by``, replacing content this run wrote earlier."""
-    _writer(df, path).partitionBy(*by).parquet(path)
+    """Parquet table partitioned by ``by``, replacing content this run wrote earlier.
+
+    Rows are gathered by partition first, small ones into one file and large
+    ones over several tasks.
+    """
+    _writer(df.hint("rebalance", *by), path).partitionBy(*by).parquet(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

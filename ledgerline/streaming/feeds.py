@@ -170,3 +170,13 @@ def stream_batch_monitor(spark: SparkSession, landing: str, specs: dict[str, Fee
             stores.write_parquet(checks, f"{store}/checks/feed={spec.feed}/epoch={attempt(epoch)}")
 
         _run(raw, handle, f"{checkpoint}/{s.feed}")
+
+
+def stored_checks(spark: SparkSession, store: str) -> DataFrame:
+    """The check rows that ``stream_batch_monitor`` stored; a micro-batch that was replayed counts once."""
+    paths = []
+    for feed in list_dirs(spark, f"{store}/checks"):
+        folder = f"{store}/checks/{feed}"
+        finished = [n for n in list_dirs(spark, folder) if complete(spark, f"{folder}/{n}")]
+        paths += [f"{folder}/{n}" for n in one_per_epoch(finished, "epoch=")]
+    return spark.read.parquet(*paths)

@@ -11,6 +11,7 @@ from ledgerline.schema import MASTER_SCHEMA
 from ledgerline.sources import stores, versions
 from ledgerline.sources.feed_files import read_feed_files
 from ledgerline.sources.tables import FeedSpec
+from ledgerline.streaming.feeds import attempt, stored_checks
 from tests.helpers import master
 
 
@@ -84,3 +85,9 @@ def test_feed_files_bind_columns_by_each_header(spark, scratch):
         ("T2", None, None, 7, None, None),
         ("T3", 2.0, "Pen", 8, None, None),
     ]
+
+
+def test_replayed_micro_batch_counts_once(spark, scratch):
+    for batch, epoch in ((1, 0), (1, 0), (2, 1)):
+        spark.sql(f"SELECT {batch} AS batch_id, 'shop' AS feed").write.parquet(f"{scratch}/checks/feed=shop/epoch={attempt(epoch)}")
+    assert sorted(r["batch_id"] for r in stored_checks(spark, scratch).collect()) == [1, 2]
