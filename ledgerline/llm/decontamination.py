@@ -13,10 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from ledgerline.llm.text_arrays import U64, find_words, text_chunks
+from ledgerline.sources.shared import stored
 
 # Letters of any alphabet and digits: ASCII digits and letters, and every byte of other characters.
 WORD_BYTES = np.zeros(256, bool)
@@ -195,7 +198,30 @@ def _match(matcher):
 
 
 _SPAN = pa.struct([("first", pa.int64()), ("end", pa.int64()), ("from_byte", pa.int64()), ("to_byte", pa.int64())])
-_MATCHES = "id long, n_words long, items array<string>, spans array<struct<first:long,end:long,from_byte:long,to_byte:long>>"
+_FOUND = "n_words long, items array<string>, spans array<struct<first:long,end:long,from_byte:long,to_byte:long>>"
+
+
+def _matchers(items: DataFrame, window: int) -> list[Broadcast]:
+    """Matchers for rows (item, text), sent to the executors."""
+    return [items.sparkSession.sparkContext.broadcast(m) for m in _item_blocks(items, window)]
+
+
+def _matches(rows: DataFrame, matchers: list[Broadcast]) -> DataFrame:
+    """Rows (id, n_words, items, spans), one for each of ``rows`` (id, text); ``id`` is any value and may repeat or be null."""
+    if len(matchers) == 1:
+        return rows.mapInArrow(_match(matchers[0]), _match_schema(rows.schema["id"].dataType))
+    numbered = stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    texts = numbered.select(F.col("row").alias("id"), "text")
+    merged = _merged([texts.mapInArrow(_match(m), _match_schema(LongType())) for m in matchers])
+    return merged.withColumnRenamed("id", "row").join(numbered.select("row", "id"), "row").select("id", "n_words", "items", "spans")
+
+
+def _match_schema(id_type: DataType) -> StructType:
+    return StructType([StructField("id", id_type), *StructType.fromDDL(_FOUND)])
+
+
+def _words_hit() -> Column:
+    return F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
 
 
 def match_benchmark(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = 13) -> DataFrame:
@@ -210,21 +236,16 @@ def match_benchmark(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     nothing; other columns are ignored.
 
     Items beyond ``AUTOMATON_WORDS`` words make further automata, each of
-    bounded size, and the documents are read once for each.
+    bounded size. The documents are then stored with a row number and read once
+    for each; matches are put together by that number.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
-    found = [rows.mapInArrow(_match(spark.sparkContext.broadcast(m)), _MATCHES) for m in _item_blocks(texts, window)]
-    matches = found[0]
-    if len(found) > 1:
-        matches = _merged(found)
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
-    return matches.select(F.col("id").alias(id_col), "n_words", "items", "spans", n_hit.alias("n_hit"))
+    return _matches(rows, _matchers(texts, window)).select(F.col("id").alias(id_col), "n_words", "items", "spans", _words_hit().alias("n_hit"))
 
 
 def _merged(found: list[DataFrame]) -> DataFrame:
-    """One row per document from the matches of several automata: overlapping spans become one."""
+    """One row per id, which is a row number here, from the matches of several automata: overlapping spans become one."""
     together = found[0]
     for other in found[1:]:
         together = together.unionByName(other)
