@@ -22,8 +22,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents of which less than 5 % is benchmark text."""
-    return decontamination.drop_contaminated(docs, spark.read.parquet(table_path(tables, "benchmark")))
+    """Documents of which less than 5 % is benchmark text, with that text cut out."""
+    return decontamination.remove_benchmark_text(docs, spark.read.parquet(table_path(tables, "benchmark")), length_col="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

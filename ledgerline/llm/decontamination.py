@@ -266,7 +266,36 @@ def is_contaminated(n_hit, n_words, percent: int = 5):
     return (n_hit > 0) & (100 * n_hit >= percent * n_words)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
-    """``docs`` without contaminated documents; the others stay as they are."""
-    bad = match_benchmark(docs, items, window=window).where(is_contaminated(F.col("n_hit"), F.col("n_words"), percent)).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+def without_spans(text: Column, spans: Column) -> Column:
+    """``text`` without the bytes of ``spans``, which are in order and don't overlap."""
+    data = text.cast("binary")
+    starts = F.concat(F.array(F.lit(0).cast("long")), spans["to_byte"])
+    ends = F.concat(spans["from_byte"], F.array(F.octet_length(text).cast("long")))
+    kept = F.zip_with(starts, ends, lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")).cast("string"))
+    return F.array_join(kept, "")
+
+
+def remove_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 13, percent: int = 5, text_col: str = "text", length_col: str | None = None) -> DataFrame:
+    """``docs`` without contaminated documents, and the others without the benchmark text they hold.
+
+    What ``match_benchmark`` calls a span is cut out: ``window`` words of an
+    item or more in a row, or a whole shorter item. Where a cut joins words to
+    another such span, that goes too, so none is left. Rows without spans stay
+    as they are. In the others only the text changes, and ``length_col``, if
+    given, becomes its number of characters. Ids aren't used.
+    """
+    matchers = _matchers(items.select(F.col("item_id").alias("item"), "text"), window)
+    clean, rest = None, docs
+    while True:
+        found = _matches(rest.select(F.struct(*docs.columns).alias("id"), F.col(text_col).alias("text")), matchers)
+        if clean is None:
+            found = found.where(~is_contaminated(_words_hit(), F.col("n_words"), percent))
+        cut = F.size("spans") > 0
+        text = F.when(cut, without_spans(F.col("id")[text_col], F.col("spans"))).otherwise(F.col("id")[text_col])
+        changed = {text_col: text} | ({length_col: F.when(cut, F.length(text)).otherwise(F.col("id")[length_col]).cast(docs.schema[length_col].dataType)} if length_col else {})
+        checked = stored(found.select(*(changed.get(c, F.col("id")[c]).alias(c) for c in docs.columns), cut.alias("was cut")), "benchmark-text-removed")
+        done = checked.where(~F.col("was cut")).select(*docs.columns)
+        clean = done if clean is None else clean.unionByName(done)
+        rest = checked.where("`was cut`").select(*docs.columns)
+        if rest.isEmpty():
+            return clean
