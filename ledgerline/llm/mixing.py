@@ -77,7 +77,7 @@ def mix_sources(
 ) -> DataFrame:
     """How many copies of each document the mix takes.
 
-    Returns a row per row of ``docs``: ``id_col``, ``size`` (words),
+    Returns a row per row of ``docs``: ``id_col``, ``source``, ``size`` (words),
     ``source_size``, ``target`` (words wanted from its source), ``copies`` (0 to
     ``ceiling``) and ``taken`` (copies times size). The choice depends on ids,
     sizes and sources alone, so reruns agree. A null source is a source of its
@@ -115,11 +115,29 @@ def mix_sources(
     empty = sized.where("size = 0").withColumn("copies", F.lit(1).cast("long"))
     every = chosen.select("id", "source", "size", "copies").unionByName(empty.select("id", "source", "size", "copies"))
     return every.join(sources.withColumnRenamed("source", "of"), same_source).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", F.col("copies").cast("int").alias("copies"), (F.col("copies") * F.col("size")).alias("taken")
+        F.col("id").alias(id_col), F.col("of").alias("source"), "size", "source_size", "target", F.col("copies").cast("int").alias("copies"), (F.col("copies") * F.col("size")).alias("taken")
     )
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Each row of ``docs`` as often as ``mix`` takes its id; ids must not repeat."""
-    copies = mix.where("copies > 0").select(id_col, "copies")
-    return docs.join(copies, id_col).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+    """Each row of ``docs`` as often as ``mix``, made from the same rows, takes it.
+
+    Rows that repeat an id or have none are told apart by source, size and
+    their place among the rows that share these, so each has its own copies.
+    """
+    mix = mix.select(F.col(id_col).alias("mix id"), F.col("source").alias("mix source"), F.col("size").alias("mix size"), F.col("copies").alias("mix copies"))
+    mix = stored(mix, "copies-by-row")
+    ids = mix.groupBy("mix id").agg(F.count("*").alias("n_rows"), F.max("mix copies").alias("mix copies"))
+    same_id = F.col(id_col) == F.col("mix id")
+    single = ids.where("n_rows = 1 and `mix id` is not null and `mix copies` > 0").drop("n_rows")
+    taken = docs.join(single, same_id).select(*docs.columns, "mix copies")
+    if not ids.where("n_rows > 1 or `mix id` is null").isEmpty():
+        repeated = ids.where("n_rows > 1 and `mix id` is not null").select("mix id")
+        rows = docs.join(repeated, same_id, "left_semi").unionByName(docs.where(F.col(id_col).isNull()))
+        rows = rows.withColumn("own size", count_words(F.col(text_col)))
+        rows = rows.withColumn("own place", F.row_number().over(Window.partitionBy(id_col, source_col, "own size").orderBy(F.xxhash64(text_col))))
+        counts = mix.join(repeated, "mix id", "left_semi").unionByName(mix.where("`mix id` is null"))
+        counts = counts.withColumn("mix place", F.row_number().over(Window.partitionBy("mix id", "mix source", "mix size").orderBy(F.desc("mix copies"))))
+        same_row = F.col(id_col).eqNullSafe(F.col("mix id")) & F.col(source_col).eqNullSafe(F.col("mix source")) & (F.col("own size") == F.col("mix size")) & (F.col("own place") == F.col("mix place"))
+        taken = taken.unionByName(rows.join(counts.where("`mix copies` > 0"), same_row).select(*docs.columns, "mix copies"))
+    return taken.withColumn("mix copy", F.explode(F.sequence(F.lit(1), F.col("mix copies")))).select(*docs.columns)
