@@ -265,6 +265,18 @@ def _repeats(profiles: DataFrame) -> bool:
 
 
 def keep_one_of_each_component(docs: DataFrame, components: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is its component's smallest, with all columns."""
-    first = components.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col)).distinct()
-    return docs.join(first, id_col, "left_semi").select(*docs.columns)
+    """One row of ``docs`` for each component, that of its smallest id, with all columns.
+
+    ``components`` has a row per row of ``docs``. Rows that repeat an id are one
+    document: of a kept id's rows the least stays, compared column by column.
+    Rows without an id are in no component, and all stay.
+    """
+    is_first = F.max(F.col(id_col) == F.col("component_id"))
+    kept = components.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count("*").alias("n_rows"), is_first.alias("is_first"))
+    kept = stored(kept.where("is_first").select(id_col, "n_rows"), "kept-ids")
+    rows = docs.join(kept.where("n_rows = 1"), id_col, "left_semi").select(*docs.columns)
+    repeated = kept.where("n_rows > 1")
+    if not repeated.isEmpty():
+        least = docs.join(repeated, id_col, "left_semi").groupBy(id_col).agg(F.min(F.struct(*docs.columns)).alias("row"))
+        rows = rows.unionByName(least.select("row.*"))
+    return rows.unionByName(docs.where(F.col(id_col).isNull()))
