@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.text_arrays import U64, byte_values, least_in_window, rolling_hashes, span_hashes
 
-GRAM = 16
-WINDOW = 64
+# Short enough that texts of a line or two get several hashes.
+GRAM = 8
+WINDOW = 16
 # Texts longer than this are winnowed in overlapping pieces, to bound the memory.
 _PIECE = 1 << 19
 
