@@ -12,6 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.sources.shared import stored
+
 BAD = "label=bad"
 
 
@@ -45,16 +47,20 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(labels, F.transform(words, lambda t: F.concat(F.lit("path="), t))))
 
 
-def mine_rules(tokens: DataFrame, min_support: float = 0.01, min_confidence: float = 0.6) -> DataFrame:
+def mine_rules(tokens: DataFrame, min_pages: int = 10, min_support: float = 0.01, min_confidence: float = 0.6) -> DataFrame:
     """Token combinations that go with bad pages, from rows (tokens, bad).
 
-    A rule's combination and a bad label occur together in ``min_support`` of
-    the rows or more, and in ``min_confidence`` of the combination's rows. A
-    rule is dropped when one of its parts is a rule as sure as it. Returns
+    A rule's combination and a bad label occur together in ``min_pages`` rows
+    or more, or in small inputs in a share of ``min_support`` if that is less,
+    and in ``min_confidence`` of the combination's rows. So more rows never
+    cost a rule its support. A rule is dropped when one of its parts is a rule as sure as it. Returns
     (antecedent, confidence, support), none for an empty input.
     """
     baskets = tokens.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items")).where("size(items) > 0")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    baskets = stored(baskets, "labelled-urls")
+    # Half a page less, so that rounding doesn't ask for one more.
+    support = min(min_support, (min_pages - 0.5) / max(1, baskets.count()))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(F.array_sort("antecedent").alias("antecedent"), "confidence", "support")
     parts = rules.select(F.explode(F.transform(F.sequence(F.lit(1), F.size("antecedent")), lambda i: F.array_remove(F.col("antecedent"), F.element_at("antecedent", i)))).alias("part"), "antecedent", "confidence")
     surer = parts.join(rules.select(F.col("antecedent").alias("part"), F.col("confidence").alias("part_confidence")), "part").where("part_confidence >= confidence")
@@ -82,6 +88,7 @@ def judge_urls(
     rules: list[tuple[str, str]],
     id_col: str = "page_id",
     url_col: str = "url",
+    min_pages: int = 10,
     min_support: float = 0.01,
     min_confidence: float = 0.6,
 ) -> DataFrame:
@@ -97,7 +104,7 @@ def judge_urls(
     urls = pages.select(F.col(id_col), host.alias("host"), path.alias("path")).withColumn("fixed", longest_rule(F.col("host"), F.col("path"), rules))
     tokens = urls.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
     known = labels.where(F.col("bad").isNotNull()).groupBy("id").agg(F.max("bad").alias("bad"))
-    mined = mine_rules(tokens.join(known, F.col(id_col) == F.col("id")).select("tokens", "bad"), min_support, min_confidence)
+    mined = mine_rules(tokens.join(known, F.col(id_col) == F.col("id")).select("tokens", "bad"), min_pages, min_support, min_confidence)
     hit = match_rules(tokens.where("fixed is null").select("host", "path", "tokens").distinct(), mined, ["host", "path"])
     return urls.join(hit, ["host", "path"], "left").select(
         id_col,
