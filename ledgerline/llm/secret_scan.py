@@ -54,8 +54,15 @@ CLASSES = (
         3.9,
     ),
 )
-# Strings that look random but are no secrets: UUIDs, paths of words, counting digits, and keys named as examples.
-ALLOWED = r"(?i)^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$|example|([a-z]+[/_-]){3}|0123456789"
+# Letters of one case with digits, beyond hexadecimal ones. They may follow or precede "=", as in assignments and padding.
+_APART, _END = r"(?<![0-9A-Za-z+/_-])", r"(?![0-9A-Za-z+/_-])"
+ONE_CASE = (
+    CharacterClass(_APART + r"(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[0-9a-z]{24,}" + _END, "abcdefghijklmnopqrstuvwxyz0123456789", 24, 3.7),
+    CharacterClass(_APART + r"(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[0-9A-Z]{24,}" + _END, "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 24, 3.6),
+)
+# Strings that look random but are no secrets: UUIDs, counting digits, keys named as examples, and paths that
+# consist of words and numbers alone, so that no letter follows a digit.
+ALLOWED = r"(?i)^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$|example|^(?!.*[0-9+=][a-z]).*([a-z]+[/_-]){3}|0123456789"
 
 _MATCHES = "array<struct<start:int,match:string>>"
 
@@ -139,10 +146,15 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = F.array_sort(F.concat(*(pattern_spans(F.col("text"), rank) for rank in range(len(PATTERNS)))))
-    more = F.concat(*(random_spans(F.col("text"), kind, len(PATTERNS)) for kind in CLASSES))
-    apart = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    found = docs.select(F.col(id_col), text.alias("text")).select(id_col, base.alias("base"), more.alias("more"))
-    return found.select(id_col, "base", F.array_sort(F.concat("base", apart)).alias("spans"))
+    more, one_case = (F.concat(*(random_spans(F.col("text"), kind, len(PATTERNS)) for kind in kinds)) for kinds in (CLASSES, ONE_CASE))
+    found = docs.select(F.col(id_col), text.alias("text")).select(id_col, base.alias("base"), more.alias("more"), one_case.alias("one_case"))
+    found = found.withColumn("spans", F.concat("base", _apart("more", "base")))
+    return found.select(id_col, "base", F.array_sort(F.concat("spans", _apart("one_case", "spans"))).alias("spans"))
+
+
+def _apart(spans: str, others: str) -> Column:
+    """The spans that overlap none of the others."""
+    return F.filter(spans, lambda m: ~F.exists(others, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
 
 
 def span_list(spans: Column) -> Column:
