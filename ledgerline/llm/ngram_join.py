@@ -70,8 +70,8 @@ class SizeClasses:
         """Upper ends of the ranges in which a set of ``size`` can meet a partner; none if only equal sets link."""
         while self.tops[-1] < size:
             self.tops.append(max(self.tops[-1] + 1, self.tops[-1] * 5 // 4))
-        own = int(np.searchsorted(self.tops, size))
-        return [self.tops[i] for i in (own - 1, own) if i >= 0 and self.differences(self.tops[i]) and size * self.percent <= self.tops[i] * 100]
+        least, own = (int(np.searchsorted(self.tops, n)) for n in (-(-size * self.percent // 100), size))
+        return [self.tops[i] for i in range(least, own + 1) if self.differences(self.tops[i])]
 
 
 def part_keys(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
