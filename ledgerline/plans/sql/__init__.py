@@ -74,8 +74,8 @@ def _over_master(select: str) -> str:
 
 
 def _r(expr: str, digits: int) -> str:
-    scale = 10 ** digits
-    return f"(round_even(({expr}) * {scale}, 0) / {scale})"
+    """Half to even on the decimal that a double prints as, so 1.005 is a tie."""
+    return f"CAST(round_even(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,12)), {digits}) AS DOUBLE)"
 
 
 MONEY = "CAST(sum(CAST(revenue AS DECIMAL(18,4))) AS DOUBLE)"
