@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, mixing, ngram_join, quality, secret_scan, substring_dedup, token_counts, token_store, url_rules, winnowing
+from ledgerline.llm import decontamination, filter_audit, mixing, ngram_join, quality, secret_scan, substring_dedup, token_counts, token_store, url_rules, winnowing
 from ledgerline.sources.shared import fresh_folder
 from ledgerline.sources.tables import table_path
 
@@ -101,3 +101,8 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = quality.train_quality(docs, labels.where(~held("doc_id")))
     scores = quality.score_quality(docs, model)
     return scores.select("doc_id", held("doc_id").alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def filter_removals(spark: SparkSession, tables: str) -> DataFrame:
+    """What each text filter removes per source, for every order of the filters."""
+    return filter_audit.audit_filters(_read(spark, tables, "documents"), _read(spark, tables, "labels"))
