@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, filter_audit, mixing, ngram_join, quality, secret_scan, substring_dedup, token_counts, token_store, url_rules, winnowing
+from ledgerline.llm import decontamination, filter_audit, manifest, mixing, ngram_join, quality, secret_scan, substring_dedup, token_counts, token_store, url_rules, winnowing
 from ledgerline.sources.shared import fresh_folder
 from ledgerline.sources.tables import table_path
 
@@ -106,3 +106,10 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 def filter_removals(spark: SparkSession, tables: str) -> DataFrame:
     """What each text filter removes per source, for every order of the filters."""
     return filter_audit.audit_filters(_read(spark, tables, "documents"), _read(spark, tables, "labels"))
+
+
+def document_proofs(spark: SparkSession, tables: str) -> DataFrame:
+    """A Merkle proof per document, checked with one character too many in the ``n_chars`` of every seventh."""
+    seventh = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    changed = {"n_chars": F.when(seventh, F.col("n_chars") + 1).otherwise(F.col("n_chars"))}
+    return manifest.prove_rows(_read(spark, tables, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], "lang", presented=changed)
