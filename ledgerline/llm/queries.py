@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, filter_audit, manifest, mixing, ngram_join, quality, secret_scan, substring_dedup, token_counts, token_store, url_rules, winnowing
+from ledgerline.llm import decontamination, filter_audit, manifest, mixing, ngram_join, quality, secret_scan, substring_dedup, token_counts, token_store, url_rules, warc, winnowing
 from ledgerline.sources.shared import fresh_folder
 from ledgerline.sources.tables import table_path
 
@@ -113,3 +113,10 @@ def document_proofs(spark: SparkSession, tables: str) -> DataFrame:
     seventh = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
     changed = {"n_chars": F.when(seventh, F.col("n_chars") + 1).otherwise(F.col("n_chars"))}
     return manifest.prove_rows(_read(spark, tables, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], "lang", presented=changed)
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes all pages to WARC archives, repeated ones as revisits, and returns what the archives hold."""
+    path = fresh_folder(spark, "web-archive")
+    warc.write_warc(_read(spark, tables, "pages"), path)
+    return warc.read_warc(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
