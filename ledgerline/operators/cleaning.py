@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.quantiles import exact_quantile_value, exact_quantiles
+from ledgerline.operators.quantiles import count_values, counted_quantiles, exact_quantile_value, exact_quantiles
 from ledgerline.schema import MASTER_COLUMNS, ORDER_KEYS
 
 MEDIAN_Q = 0.5
@@ -66,6 +66,23 @@ def revenue_cap(imputed: DataFrame, value: str = "revenue", q: float = CAP_Q) ->
     return exact_quantile_value(imputed, value, q)
 
 
+def revenue_counts(dated: DataFrame) -> DataFrame:
+    """How often each revenue occurs per category, missing ones included: all that medians and cap depend on."""
+    return count_values(dated, "revenue", ["category"])
+
+
+def counted_medians(counts: DataFrame) -> DataFrame:
+    """``category_medians`` from ``revenue_counts``."""
+    medians = counted_quantiles(counts.where(F.col("category").isNotNull()), "revenue", MEDIAN_Q, ["category"])
+    return medians.select("category", F.col("n").alias("known_rows"), F.col("quantile").alias("median_revenue"))
+
+
+def counted_cap(counts: DataFrame, medians: DataFrame) -> tuple[int, float | None]:
+    """``revenue_cap`` from ``revenue_counts``: missing revenue counts as its category's median."""
+    row = counted_quantiles(impute_group_median(counts, medians), "revenue", CAP_Q).first()
+    return (0, None) if row is None else (row["n"], row["quantile"])
+
+
 def trim_upper_quantile(imputed: DataFrame, cap: float | None, value: str = "revenue") -> DataFrame:
     """Rows with ``value <= cap``; NULL values (and everything, when there is no cap) are dropped."""
     if cap is None:

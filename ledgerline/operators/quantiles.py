@@ -101,6 +101,11 @@ def _refine(values: DataFrame, state: DataFrame, by: list[str], buckets: int) ->
     return out
 
 
+def _between(x1: Column, x2: Column, frac: Column) -> Column:
+    """Linear interpolation between two neighbouring values; an even median is their mean."""
+    return F.when(frac == 0, x1).when(frac == 0.5, (x1 + x2) / 2).otherwise(x1 + frac * (x2 - x1))
+
+
 def _pick(values: DataFrame, state: DataFrame, by: list[str]) -> DataFrame:
     """Final pass: exact order statistics k1, k2 from the values inside each bracket."""
     j = attach(values, state, by)
@@ -117,12 +122,8 @@ def _pick(values: DataFrame, state: DataFrame, by: list[str]) -> DataFrame:
         F.max(F.when(_covers(k1) & (F.col("_tag") == 0), F.col("_key"))).alias("_x1"),
         F.max(F.when(_covers(k2) & (F.col("_tag") == 0), F.col("_key"))).alias("_x2"),
     )
-    x1, x2, frac = F.col("_x1"), F.col("_x2"), F.col("_frac")
-    q = (
-        F.when(frac == 0, x1)
-        .when(frac == 0.5, (x1 + x2) / 2)
-        .otherwise(x1 + frac * (x2 - x1))
-    )
+    x1, x2 = F.col("_x1"), F.col("_x2")
+    q = _between(x1, x2, F.col("_frac"))
     ok = (x1.isNotNull() & x2.isNotNull()).alias("_ok")
     return per.select(*by, *_STATE, ok, q.alias("quantile"))
 
@@ -211,6 +212,40 @@ def exact_quantile_value(df: DataFrame, value: str, q: float, **kw) -> tuple[int
     return int(row["n"]), float(row["quantile"])
 
 
+def count_values(df: DataFrame, value: str, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """How often each value occurs per group: group columns, ``value`` (NULL for missing ones) and ``n``.
+
+    Counts of parts of a table add up to those of the whole, so quantiles can
+    follow a growing table without reading its earlier rows.
+    """
+    v = F.col(value).cast("double")
+    return df.groupBy(*by, F.when(~F.isnan(v), v).alias(value)).agg(F.count(F.lit(1)).alias("n"))
+
+
+def counted_quantiles(counts: DataFrame, value: str, q: float, by: list[str] | tuple[str, ...] = (), width: float = 64.0) -> DataFrame:
+    """The result of ``exact_quantiles``, from counts as ``count_values`` gives them.
+
+    Counts are first added up over ranges of ``width``; single values are ordered
+    only in the one or two ranges that hold the wanted ranks.
+    """
+    keys = [*by, "_all"]
+    known = counts.where(F.col(value).isNotNull()).select(*by, F.lit(0).alias("_all"), F.col(value).alias("_v"), "n", F.floor(F.col(value) / width).alias("_range"))
+    ranges = known.groupBy(*keys, "_range").agg(F.sum("n").alias("_c"))
+    upto = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = ranges.withColumns({"_cum": F.sum("_c").over(upto), "_n": F.sum("_c").over(Window.partitionBy(*keys))})
+    h = F.lit(float(q)) * (F.col("_n") - 1)
+    k1 = F.floor(h).cast("long")
+    ranges = ranges.withColumns({"_k1": k1, "_k2": F.least(k1 + 1, F.col("_n") - 1), "_frac": h - k1})
+    wanted = ranges.where((F.col("_cum") - F.col("_c") <= F.col("_k2")) & (F.col("_k1") < F.col("_cum")))
+    wanted = wanted.select(*[F.col(c).alias(f"_key{c}") for c in [*keys, "_range"]], (F.col("_cum") - F.col("_c")).alias("_before"), "_n", "_k1", "_k2", "_frac")
+    same = [F.col(c).eqNullSafe(F.col(f"_key{c}")) for c in [*keys, "_range"]]
+    upto = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = known.join(wanted, same).withColumn("_cum", F.col("_before") + F.sum("n").over(upto)).withColumn("_c", F.col("n"))
+    at = [F.max(F.when(_covers(F.col(k)), F.col("_v"))).alias(x) for k, x in (("_k1", "_x1"), ("_k2", "_x2"))]
+    picked = near.groupBy(*keys, "_n", "_frac").agg(*at)
+    return picked.select(*by, F.col("_n").alias("n"), _between(F.col("_x1"), F.col("_x2"), F.col("_frac")).alias("quantile"))
+
+
 def approx_quantiles(df: DataFrame, value: str, q: float, by: list[str] | tuple[str, ...] = (),
                      eps: float = 1e-4) -> DataFrame:
     """One-pass sketch quantile per group with rank error at most ``eps * n``.

@@ -17,16 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.cleaning import (
     CleanResult,
-    category_medians,
     clean_sales,
+    counted_cap,
+    counted_medians,
     drop_null_dates,
     exclude_returns,
-    impute_group_median,
-    revenue_cap,
+    revenue_counts,
 )
 from ledgerline.operators.conform import conform_feed, union_feeds
 from ledgerline.schema import FEEDS, MASTER_SCHEMA
-from ledgerline.sources.shared import fresh_folder
+from ledgerline.sources.shared import fresh_folder, stored
 from ledgerline.sources.stores import write_parquet
 from ledgerline.sources.tables import FeedSpec, ordered_specs, read_feed, read_feed_specs, read_table, table_path
 
@@ -105,10 +105,9 @@ class SalesMart:
     def _stats(self) -> tuple[DataFrame, tuple[int, float | None]]:
         hit = _STATS_CACHE.get(self._input_key())
         if hit is None:
-            dated = drop_null_dates(self.union())
-            medians = category_medians(dated)
-            cap = revenue_cap(impute_group_median(dated, medians))
-            hit = (medians, cap)
+            counts = stored(revenue_counts(drop_null_dates(self.union())), "revenue-counts")
+            medians = stored(counted_medians(counts), "category-medians")
+            hit = (medians, counted_cap(counts, medians))
             _STATS_CACHE[self._input_key()] = hit
         return hit
 

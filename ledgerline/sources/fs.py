@@ -37,15 +37,18 @@ def complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def one_per_epoch(names: list[str], prefix: str) -> list[str]:
-    """Folder names, keeping one attempt per epoch for names like ``<prefix>e<epoch>-<attempt>``.
+def run_key(name: str) -> str:
+    """What a run's folder stands for: its epoch in names like ``run=e<epoch>-<attempt>``, else the run itself.
 
-    A replayed micro-batch holds the same rows as the attempt it replays, so
-    any finished attempt stands for its epoch; the smallest name is taken.
+    A replayed micro-batch holds the same rows as the attempt it replays.
     """
+    body = name.split("=", 1)[-1]
+    return body.split("-", 1)[0] if body.startswith("e") and "-" in body else name
+
+
+def one_per_epoch(names: list[str]) -> list[str]:
+    """Folder names, keeping one attempt per epoch: any finished one will do, so the smallest name is taken."""
     keep: dict[str, str] = {}
     for n in sorted(names):
-        body = n[len(prefix):]
-        key = body.split("-", 1)[0] if body.startswith("e") and "-" in body else n
-        keep.setdefault(key, n)
+        keep.setdefault(run_key(n), n)
     return sorted(keep.values())

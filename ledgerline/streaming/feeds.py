@@ -60,7 +60,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def stream_master_build(spark: SparkSession, landing: str, specs: dict[str, FeedSpec], store: str,
                         checkpoint: str, max_files: int = 500) -> None:
-    """The cleaning job fed by streams: each micro-batch is committed and the tables rebuilt.
+    """The cleaning job fed by streams: each micro-batch is committed and merged into the stored tables.
 
     The store layout is that of ``ledgerline.plans.incremental``, so the
     stored master and deduplicated table after the last micro-batch equal a
@@ -69,11 +69,11 @@ def stream_master_build(spark: SparkSession, landing: str, specs: dict[str, Feed
 
     def handle(batch: DataFrame, epoch: int) -> None:
         run = f"run={attempt(epoch)}"
-        stores.write_parquet(batch, f"{store}/bronze/{run}")
+        INC.write_run(batch, store, run)
         marks = batch.groupBy("source_rank", "batch_id").agg(F.min("loaded_at").alias("loaded_at")).select(
             F.col("source_rank").cast("string").alias("feed"), "batch_id", "loaded_at")
         stores.write_parquet(marks, f"{store}/processed/{run}")
-        INC.rebuild(spark, store)
+        INC.merge_runs(spark, store)
 
     _run(conformed_stream(spark, landing, specs, max_files), handle, checkpoint)
 
@@ -91,7 +91,7 @@ def _latest_before(spark: SparkSession, folder: str, epoch: int) -> str | None:
     """The finished version of the latest epoch before ``epoch`` (one attempt per epoch)."""
     names = [d for d in list_dirs(spark, folder)
              if d.startswith("v=e") and _epoch_of(d) < epoch and complete(spark, f"{folder}/{d}")]
-    names = one_per_epoch(names, "v=")
+    names = one_per_epoch(names)
     return max(names, key=_epoch_of) if names else None
 
 
@@ -178,5 +178,5 @@ def stored_checks(spark: SparkSession, store: str) -> DataFrame:
     for feed in list_dirs(spark, f"{store}/checks"):
         folder = f"{store}/checks/{feed}"
         finished = [n for n in list_dirs(spark, folder) if complete(spark, f"{folder}/{n}")]
-        paths += [f"{folder}/{n}" for n in one_per_epoch(finished, "epoch=")]
+        paths += [f"{folder}/{n}" for n in one_per_epoch(finished)]
     return spark.read.parquet(*paths)

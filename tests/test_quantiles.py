@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.quantiles import approx_quantiles, exact_quantile_value, exact_quantiles
+from ledgerline.operators.quantiles import approx_quantiles, count_values, counted_quantiles, exact_quantile_value, exact_quantiles
 
 
 def brute(values, q):
@@ -78,3 +78,17 @@ def test_approx_rank_error(spark):
     at_or_below = int((vals <= row["approx"]).sum())
     target = 0.999 * len(vals)
     assert below - eps * len(vals) <= target <= at_or_below + eps * len(vals)
+
+
+def test_quantiles_from_added_counts(spark):
+    rng = np.random.default_rng(11)
+    rows = [(g, float(v)) for g, n in {"a": 2000, "b": 1, "c": 2, None: 40}.items() for v in np.round(rng.lognormal(4, 2, n) - 20, 1)]
+    df = spark.createDataFrame(rows + [("a", None), ("d", None), ("a", float("nan"))], "g string, v double").repartition(4)
+    parts = df.randomSplit([0.1, 0.6, 0.3], seed=5)
+    counts = count_values(parts[0], "v", ["g"]).unionByName(count_values(parts[1], "v", ["g"])).unionByName(count_values(parts[2], "v", ["g"]))
+    for q in (0.0, 0.5, 0.999, 1.0):
+        for width in (1e-3, 64.0, 1e9):
+            got = sorted(map(tuple, counted_quantiles(counts, "v", q, ["g"], width).collect()), key=str)
+            assert got == sorted(map(tuple, exact_quantiles(df, "v", q, by=["g"]).collect()), key=str)
+        assert [tuple(r) for r in counted_quantiles(counts, "v", q).collect()] == [tuple(r) for r in exact_quantiles(df, "v", q).collect()]
+    assert counted_quantiles(counts.limit(0), "v", 0.5).collect() == []

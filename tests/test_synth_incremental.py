@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators.cleaning import clean_sales
 from ledgerline.operators.conform import conform_feed
 from ledgerline.operators.synth import Catalogue, generate_feed, split_budget, text_date_format
 from ledgerline.plans import incremental as INC
 from ledgerline.plans.mart import SalesMart
 from ledgerline.sources import stores
+from tests.helpers import conformed
 
 
 def test_text_date_format():
@@ -74,18 +78,18 @@ def test_incremental_runs_resume_and_equal_full_build(spark, sf_small, scratch):
     assert dd == sorted(map(tuple, mart.deduped.collect()), key=str)
 
 
-@pytest.mark.parametrize("folder", ["bronze", "processed", "master", "deduped", "current"])
+@pytest.mark.parametrize("folder", ["bronze", "processed", "counts", "medians", "deduped", "current"])
 def test_incremental_load_stopped_before_any_write(spark, sf_small, scratch, monkeypatch, folder):
     INC.load_run(spark, sf_small, scratch, max_batches=40)
-    write = stores.write_parquet
+    claim = stores.claim
 
-    def stop(df, path):
+    def stop(session, path):
         if path.startswith(f"{scratch}/{folder}/"):
             raise InterruptedError(path)
-        write(df, path)
+        return claim(session, path)
 
     with monkeypatch.context() as patched:
-        patched.setattr(stores, "write_parquet", stop)
+        patched.setattr(stores, "claim", stop)
         with pytest.raises(InterruptedError):
             INC.load_run(spark, sf_small, scratch)
     INC.load_run(spark, sf_small, scratch)
@@ -93,6 +97,40 @@ def test_incremental_load_stopped_before_any_write(spark, sf_small, scratch, mon
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def _land(spark, store, run, rows):
+    INC.write_run(conformed(spark, rows), store, f"run={run}", buckets=16)
+    spark.createDataFrame([("0", 1, None)], INC.PROCESSED_SCHEMA).write.parquet(f"{store}/processed/run={run}")
+    INC.merge_runs(spark, store)
+
+
+def test_merged_runs_equal_full_build_while_cap_and_medians_move(spark, scratch):
+    """Few rows, so every run moves the cap, and categories get their first median or lose the only usable one."""
+    rng, landed = random.Random(4), []
+    for run in range(4):
+        batch = []
+        for line in range(25 if run else 60):
+            batch.append({
+                "transaction_id": rng.choice([None, *[f"T{i}" for i in range(50)]]), "category": rng.choice(["A", "B", f"new{run}", None]),
+                "revenue": rng.choice([None, 5.0, round(rng.uniform(1, 10 ** rng.randint(1, 4)), 2)]), "is_returned": rng.choice([0, 0, 1, None]),
+                "date": rng.choice([None, *[dt.date(2023, 5, d) for d in range(1, 9)]]), "source_rank": rng.randint(0, 2), "batch_id": run, "line_no": line,
+            })
+        landed += batch
+        _land(spark, scratch, run, batch)
+        want = clean_sales(conformed(spark, landed))
+        assert sorted(map(str, INC.stored_deduped(spark, scratch).collect())) == sorted(map(str, want.deduped_master_columns.collect()))
+        assert INC.current_version(spark, scratch)["cap"] == want.cap
+
+
+def test_small_batch_rewrites_only_its_buckets(spark, scratch):
+    _land(spark, scratch, "a", [{"transaction_id": f"T{i}", "revenue": float(i % 40), "line_no": i} for i in range(2000)])
+    before = INC.current_version(spark, scratch)["buckets"]
+    _land(spark, scratch, "b", [{"transaction_id": "T7", "revenue": 3.0, "source_rank": 2}, {"transaction_id": "new", "revenue": None}])
+    after = INC.current_version(spark, scratch)["buckets"]
+    assert len(before) == 16
+    assert 1 <= sum(after[b] != before[b] for b in after) <= 2
+    assert INC.stored_master(spark, scratch).count() == 2001
+
+
 def test_generate_feeds_round_trip(spark, sf_small):
     from ledgerline.plans import synthetic
 
