@@ -26,16 +26,19 @@ def _pass(bits):
     return run
 
 
-def join_few(texts: DataFrame, few: DataFrame) -> DataFrame:
-    """``texts`` joined with ``few`` on their columns ``id``, with most other texts removed before the shuffle.
+def likely_few(texts: DataFrame, few: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose ``id`` is in ``few``, and a few others, without a shuffle.
 
     The ids of ``few`` set bits in a filter of fixed size, by hash; a text whose
-    bit isn't set has no partner. With very many ids more texts pass the filter,
-    which costs time and changes no result.
+    bit isn't set has no partner. With very many ids more texts pass the filter.
     """
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     bits = few.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toPandas()
     words = np.zeros(FILTER_BITS // 64, U64)
     words[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(U64)
-    passed = texts.withColumn("slot", slot).mapInArrow(_pass(texts.sparkSession.sparkContext.broadcast(words)), texts.schema)
-    return passed.join(few, "id")
+    return texts.withColumn("slot", slot).mapInArrow(_pass(texts.sparkSession.sparkContext.broadcast(words)), texts.schema)
+
+
+def join_few(texts: DataFrame, few: DataFrame) -> DataFrame:
+    """``texts`` joined with ``few`` on their columns ``id``, with most other texts removed before the shuffle."""
+    return likely_few(texts, few).join(few, "id")

@@ -12,6 +12,11 @@ set's own, the other set agrees with it in one of those. Each document emits a
 key per part (a hash of its n-grams there), and documents that share a key form
 a family. Equal sets count as one document
 throughout, so copies are never compared with each other.
+
+Passages that many documents share make some parts agree by chance, and chains of
+those can join unlike documents into one large family. A family of more than one
+block is therefore split by its rarest n-grams: linked sets have one in common
+among so many of each one's rarest as may be missing in the other, plus one.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.few_ids import join_few
+from ledgerline.llm.few_ids import join_few, likely_few
 from ledgerline.llm.text_arrays import U64, Texts, find_words, mix, ngram_hashes, span_hashes, text_chunks
 from ledgerline.sources.shared import stored
 
@@ -133,6 +138,38 @@ def _keys(width: int, percent: int):
     return run
 
 
+def _grams(width: int):
+    """Rows (id, gram) of each text's set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for texts in text_chunks(batch.column(1)):
+                sets = ngram_sets(texts, width)
+                owner = np.repeat(ids[texts.first_row : texts.first_row + len(texts)], [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate(sets).view(np.int64))], names=["id", "gram"])
+
+    return run
+
+
+def split_by_rare_grams(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """New families (node, family) of the sets in ``members(node, n)``, which have one row each.
+
+    Sets are ordered by how few others have an n-gram. One that occurs once
+    can't be in common, so only shared ones are kept, and a set whose unique
+    n-grams are more than a linked one may miss is in no family.
+    """
+    grams = stored(likely_few(texts, members.select(F.col("node").alias("id"))).mapInArrow(_grams(width), "id long, gram long"), "family-grams")
+    shared = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
+    per_set = grams.join(shared, "gram").groupBy(F.col("id").alias("node")).agg(F.array_sort(F.collect_list(F.struct("sets", "gram"))).alias("shared"))
+    may_miss = F.floor(F.col("n") * (100 - percent) / 100)
+    left = (may_miss + 1 - (F.col("n") - F.size("shared"))).cast("int")
+    rare = stored(per_set.join(members, "node").withColumn("left", left).where("left > 0").select("node", F.explode(F.slice("shared", 1, F.col("left"))).alias("g")).select("node", "g.gram"), "rare-grams")
+    least = rare.groupBy("gram").agg(F.min("node").alias("least"))
+    found = connected_components(rare.join(least, "gram").select(F.col("node").alias("u"), F.col("least").alias("v"))).select("node", F.col("root").alias("family"))
+    return found.unionByName(found.select(F.col("family").alias("node"), "family").distinct())
+
+
 def overlap_links(sets: list[np.ndarray], percent: int, split: np.ndarray | None = None) -> np.ndarray:
     """Matrix of linked sets: the incidence matrix times its transpose, kept where 100 * overlap >= percent * union.
 
@@ -221,8 +258,13 @@ def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     families = families.unionByName(families.select(F.col("family").alias("set_1"), "family").distinct())
     members = stored(families.join(distinct, "set_1").select(F.col("first_id").alias("node"), "family", "copies", "n"), "ngram-families")
 
-    sizes = members.groupBy("family").agg(F.count("*").alias("members"), F.sum("n").alias("grams"))
-    sizes = sizes.withColumn("blocks", F.greatest(F.ceil(F.col("members") / BLOCK_DOCUMENTS), F.ceil(F.col("grams") / BLOCK_NGRAMS)).cast("int"))
+    sizes = _family_sizes(members)
+    wide = stored(members.join(sizes.where("blocks > 1"), "family", "left_semi"), "wide-families")
+    if not wide.isEmpty():
+        split = split_by_rare_grams(source.where("id is not null"), wide.select("node", "n"), width, percent)
+        members = members.join(sizes.where("blocks = 1"), "family", "left_semi").unionByName(wide.drop("family").join(split, "node").select(*members.columns))
+        members = stored(members, "ngram-families")
+        sizes = _family_sizes(members)
     total = sizes.where("blocks = 1").agg(F.sum("members"), F.sum("grams")).first()
     shared_tasks = 1 + max((total[0] or 0) * 2 // BLOCK_DOCUMENTS, (total[1] or 0) * 2 // BLOCK_NGRAMS)
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
@@ -259,6 +301,11 @@ def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     )
 
 
+def _family_sizes(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("family").agg(F.count("*").alias("members"), F.sum("n").alias("grams"))
+    return sizes.withColumn("blocks", F.greatest(F.ceil(F.col("members") / BLOCK_DOCUMENTS), F.ceil(F.col("grams") / BLOCK_NGRAMS)).cast("int"))
+
+
 def _repeats(profiles: DataFrame) -> bool:
     """Whether any id occurs more than once."""
     return bool(profiles.groupBy("id").count().where("count > 1 and id is not null").limit(1).count())
