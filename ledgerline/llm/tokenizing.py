@@ -18,9 +18,14 @@ from functools import lru_cache
 import regex
 
 # Pieces kept per Python worker, in each of two generations.
-KEPT_PIECES = 300_000
-
-_BLANK_RUN = re.compile(r"\s\s|^\s|\s$")
+KEPT_PIECES = 400_000
+
+# Blanks in a row are one token, but the last one goes with the word after it.
+_BLANK_RUN = re.compile(r"([ \t\n\r]+(?=[ \t\n\r]\S)|[ \t\n\r]+\Z)")
+_BLANK_PAIRS = ["  ", "\n\n", " \n", "\n ", "\t", "\r"]
+# Rare kinds of white space, and where they stand next to other white space.
+_RARE_BLANKS = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \t\n\r"]
+_MIXED_RUN = re.compile(r"[^\S \t\n\r]\s|\s[^\S \t\n\r]")
 # Characters that every Unicode version classes alike and that normalisation leaves as they are.
 _PLAIN = re.compile("[\n\x20-\x7e\u00a1-\u00ac\u00ae-\u012f\u0131-\u024f]*")
 _CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
@@ -44,8 +49,8 @@ def _byte_letters() -> list[str]:
 
 
 _LETTERS = dict(enumerate(_byte_letters()))
-# A word of Latin letters, perhaps after a blank, then signs that are neither letters nor digits.
-_WORD = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([^\\w\\s]*)")
+# A word of Latin letters, perhaps after a blank, then ASCII signs.
+_WORD = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-/:-@[-`{-~]*)")
 
 
 class _Kept(dict):
@@ -88,11 +93,11 @@ class _Encoder:
         return [t.id for t in self.model.tokenize(text)]
 
     def piece(self, text: str) -> list[int]:
-        if not _PLAIN.fullmatch(text) or any(t in text for t in self.added):
-            return self.whole(text)
         if word := _WORD.fullmatch(text):
             letters, signs = word.groups()
             return self.stretch(letters) + self.signs[signs] if signs else self.stretch(letters)
+        if not _PLAIN.fullmatch(text) or any(t in text for t in self.added):
+            return self.whole(text)
         return [i for s in self.stretches(text) for i in self.stretch(s)]
 
 
@@ -104,14 +109,23 @@ class BytePairEncoder(_Encoder):
     def __init__(self, path: str):
         super().__init__(path)
         self.after_blank = _Kept(lambda piece: array("I", self.piece(piece if piece[:1] == "\n" else " " + piece)).tobytes())
+        self.blanks = _Kept(lambda run: array("I", self.whole(run)).tobytes())
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        if _BLANK_RUN.search(text) or any(t in text for t in self.added):
+        if (any(b in text for b in _RARE_BLANKS) and _MIXED_RUN.search(text)) or any(t in text for t in self.added):
             return array("I", self.whole(text)).tobytes()
-        # A single line break between words is a token of its own; it stays with the word after it.
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return b"".join([array("I", self.whole(first)).tobytes(), *map(self.after_blank.__getitem__, rest)])
+        out = []
+        for i, part in enumerate(_BLANK_RUN.split(text) if any(b in text for b in _BLANK_PAIRS) else [text]):
+            if i % 2:
+                out.append(self.blanks[part])
+                continue
+            # A single line break between words is a token of its own; it stays with the word after it.
+            first, *rest = part.replace("\n", " \n").split(" ")
+            if first:
+                out.append(array("I", self.whole(first)).tobytes())
+            out += map(self.after_blank.__getitem__, rest)
+        return b"".join(out)
 
 
 class WordTokenCounter(_Encoder):
