@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.text import null_if_token_sql, sql_ident
+from ledgerline.sources.records import read_records
+from ledgerline.sources.shared import stored
 from ledgerline.sources.tables import FeedSpec
 
 # Quotes inside a field are doubled, text stays as it is, and a field may hold line breaks.
@@ -16,19 +18,24 @@ FEED_CSV = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "fals
 def read_feed_files(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
     """The rows of one feed's CSV files in ``path``, with the feed's declared columns and types.
 
-    Each file's own header names its columns, so files may differ in column
-    order; columns the feed doesn't declare are ignored and missing landing
-    columns are null. An empty field or a missing-value token is null in a
-    number column; other text that isn't a number fails the read.
+    Each file's own first record names its columns, so files may differ in column
+    order and width. A file without one of the feed's business columns fails the
+    read; columns the feed doesn't declare are ignored and missing landing columns
+    are null. An empty field or a missing-value token is null in a number column;
+    other text that isn't a number fails the read. Large files are read by many tasks.
     """
-    width = max(len(spec.raw_schema), len(spark.read.options(**FEED_CSV).csv(path).columns))
+    records = read_records(spark, path)
+    first = records.where("is_first")
+    # As many fields as a header has commas and one are enough.
+    width = 1 + (first.agg(F.max(F.length("record") - F.length(F.replace("record", F.lit(","), F.lit(""))))).first()[0] or 0)
     fields = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-    lines = spark.read.schema(fields).options(**FEED_CSV).csv(path)
-    records = lines.select(F.array(*fields.names).alias("fields"), F.col("_metadata.file_path").alias("file"))
+    split = lambda rows: rows.select("file", F.from_csv("record", fields.simpleString()[7:-1].replace(":", " "), FEED_CSV).alias("f")).select("file", F.array("f.*").alias("fields"))
+    headers = stored(split(first.withColumn("record", F.ltrim("record", F.lit("\ufeff")))).withColumnRenamed("fields", "header"), "feed-headers")
     names = F.array(*[F.lit(source) for source, _ in spec.column_map])
-    is_header = F.size(F.array_except(names, "fields")) == 0
-    headers = records.where(is_header).groupBy("file").agg(F.first("fields").alias("header"))
-    rows = records.where(~is_header).join(headers, "file")
+    missing = headers.select("file", F.array_except(names, "header").alias("missing")).where(F.size("missing") > 0).first()
+    if missing:
+        raise ValueError(f"{missing['file']} has no column {', '.join(missing['missing'])}")
+    rows = split(records.where("not is_first")).join(headers, "file")
     return rows.select(*[F.get("fields", F.array_position("header", f.name).cast("int") - 1).alias(f.name) for f in spec.raw_schema]).selectExpr(
         *[_typed(f) for f in spec.raw_schema]
     )

@@ -8,16 +8,18 @@ never removed: the write stops with ``FileExistsError`` instead.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schema import MASTER_COLUMNS, MASTER_SCHEMA
 
-# Text is written and read exactly as stored: no trimming of leading or trailing blanks.
+# Text is written and read exactly as stored: no trimming of leading or trailing blanks, quotes are doubled.
 _CSV_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -50,9 +52,30 @@ def _writer(df: DataFrame, path: str):
     return df.write.mode(claim(df.sparkSession, path))
 
 
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns."""
+    return df.select(*[change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema])
+
+
+def escape_breaks(text: Column) -> Column:
+    r"""Line breaks as ``\n`` and ``\r``, backslashes doubled, so a record is a line and files can be split anywhere."""
+    for raw, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(raw), F.lit(escaped))
+    return text
+
+
+def unescape_breaks(text: Column) -> Column:
+    """The text that ``escape_breaks`` was given."""
+    parts = F.transform(F.split(text, r"\\\\"), lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.when(F.contains(text, F.lit("\\")), F.array_join(parts, "\\")).otherwise(text)
+
+
 def write_master_csv(master: DataFrame, path: str) -> None:
-    """Headed CSV in master column order, replacing an earlier export of this run; NULL is an empty field."""
-    _writer(master.select(*MASTER_COLUMNS), path).options(**_CSV_OPTIONS).csv(path)
+    """Headed CSV in master column order, replacing an earlier export of this run; NULL is an empty field.
+
+    Line breaks and backslashes in texts are escaped, see ``escape_breaks``.
+    """
+    _writer(_texts(master.select(*MASTER_COLUMNS), escape_breaks), path).options(**_CSV_OPTIONS).csv(path)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -84,8 +107,8 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType, col
 
 
 def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A master CSV export with the master schema."""
-    return read_csv_by_header(spark, path, MASTER_SCHEMA, MASTER_COLUMNS)
+    """A master CSV export with the master schema, texts as they were before the export."""
+    return _texts(read_csv_by_header(spark, path, MASTER_SCHEMA, MASTER_COLUMNS), unescape_breaks)
 
 
 def write_report_json(report: DataFrame, path: str) -> None:
