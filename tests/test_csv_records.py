@@ -63,6 +63,8 @@ def test_missing_column_fails(spark, scratch):
 
 def test_master_export_keeps_texts(spark, scratch):
     texts = ["a\nb", "\r\n", '"', '"quoted", then\\', "\\n", "\\\\n\n\\", ' both "\n" ', "\\r\\", "plain", None, "a,b", "\\\"", "é\\"]
+    rng = random.Random(6)
+    texts += ["".join(rng.choice('\\\\"nr\n\r, x') for _ in range(rng.randint(1, 7))) for _ in range(400)]
     rows = master(spark, [{"product_name": t, "customer_id": t} for t in texts])
     stores.write_master_csv(rows, f"{scratch}/csv")
     assert sorted(map(str, stores.read_master_csv(spark, f"{scratch}/csv").collect())) == sorted(map(str, rows.collect()))
