@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +26,19 @@ def _pass(bits):
     return run
 
 
-def likely_few(texts: DataFrame, few: DataFrame) -> DataFrame:
+def likely_few(texts: DataFrame, few: DataFrame, then: Callable | None = None, schema=None) -> DataFrame:
     """Rows of ``texts`` whose ``id`` is in ``few``, and a few others, without a shuffle.
 
     The ids of ``few`` set bits in a filter of fixed size, by hash; a text whose
     bit isn't set has no partner. With very many ids more texts pass the filter.
+    ``then`` may turn the batches into others with ``schema`` in the same Python process.
     """
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     bits = few.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toPandas()
     words = np.zeros(FILTER_BITS // 64, U64)
     words[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(U64)
-    return texts.withColumn("slot", slot).mapInArrow(_pass(texts.sparkSession.sparkContext.broadcast(words)), texts.schema)
+    wanted = _pass(texts.sparkSession.sparkContext.broadcast(words))
+    return texts.withColumn("slot", slot).mapInArrow((lambda batches: then(wanted(batches))) if then else wanted, schema or texts.schema)
 
 
 def join_few(texts: DataFrame, few: DataFrame) -> DataFrame:

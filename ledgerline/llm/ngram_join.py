@@ -159,7 +159,7 @@ def split_by_rare_grams(texts: DataFrame, members: DataFrame, width: int, percen
     can't be in common, so only shared ones are kept, and a set whose unique
     n-grams are more than a linked one may miss is in no family.
     """
-    grams = stored(likely_few(texts, members.select(F.col("node").alias("id"))).mapInArrow(_grams(width), "id long, gram long"), "family-grams")
+    grams = stored(likely_few(texts, members.select(F.col("node").alias("id")), _grams(width), "id long, gram long"), "family-grams")
     shared = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
     per_set = grams.join(shared, "gram").groupBy(F.col("id").alias("node")).agg(F.array_sort(F.collect_list(F.struct("sets", "gram"))).alias("shared"))
     may_miss = F.floor(F.col("n") * (100 - percent) / 100)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 U64 = np.uint64
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 BLANKS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 NOT_BLANK = np.ones(256, bool)
@@ -119,6 +119,8 @@ def text_chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) ->
         cut = offsets[row : end + 1]
         yield Texts(row, data[cut[0] : cut[-1]], cut - cut[0])
         row = end
+    # Arrow keeps freed memory, which Python processes that wait for their next task would hold.
+    pa.default_memory_pool().release_unused()
 
 
 def find_words(texts: Texts, word_bytes: np.ndarray = NOT_BLANK, lower: bool = False) -> Words:
