@@ -159,14 +159,15 @@ def split_by_rare_grams(texts: DataFrame, members: DataFrame, width: int, percen
     can't be in common, so only shared ones are kept, and a set whose unique
     n-grams are more than a linked one may miss is in no family.
     """
-    grams = stored(likely_few(texts, members.select(F.col("node").alias("id")), _grams(width), "id long, gram long"), "family-grams")
-    shared = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
-    per_set = grams.join(shared, "gram").groupBy(F.col("id").alias("node")).agg(F.array_sort(F.collect_list(F.struct("sets", "gram"))).alias("shared"))
+    grams = likely_few(texts, members.select(F.col("node").alias("id")), _grams(width), "id long, gram long")
+    # A set has an n-gram once and hundreds of others, so even the most common one is a small share of these rows.
+    shared = grams.withColumn("sets", F.count("*").over(Window.partitionBy("gram"))).where("sets > 1")
+    per_set = shared.groupBy(F.col("id").alias("node")).agg(F.array_sort(F.collect_list(F.struct("sets", "gram"))).alias("shared"))
     may_miss = F.floor(F.col("n") * (100 - percent) / 100)
     left = (may_miss + 1 - (F.col("n") - F.size("shared"))).cast("int")
-    rare = stored(per_set.join(members, "node").withColumn("left", left).where("left > 0").select("node", F.explode(F.slice("shared", 1, F.col("left"))).alias("g")).select("node", "g.gram"), "rare-grams")
-    least = rare.groupBy("gram").agg(F.min("node").alias("least"))
-    found = connected_components(rare.join(least, "gram").select(F.col("node").alias("u"), F.col("least").alias("v"))).select("node", F.col("root").alias("family"))
+    rare = per_set.join(members, "node").withColumn("left", left).where("left > 0").select("node", F.explode(F.slice("shared", 1, F.col("left"))).alias("g")).select("node", "g.gram")
+    met = rare.withColumn("least", F.min("node").over(Window.partitionBy("gram")))
+    found = connected_components(met.select(F.col("node").alias("u"), F.col("least").alias("v"))).select("node", F.col("root").alias("family"))
     return found.unionByName(found.select(F.col("family").alias("node"), "family").distinct())
 
 
