@@ -1,7 +1,8 @@
 """Dashboard tables: the values, order, labels and highlights of each chart.
 
 Each table is what a BI tool needs to draw one chart; nothing is drawn here.
-Amounts in millions are scaled once, labels are rounded half to even before
+Each function takes sales or their sums (``ledgerline.operators.sums``), without
+returns. Amounts in millions are scaled once, labels are rounded half to even before
 formatting, and growth labels carry their real sign.
 """
 
@@ -31,6 +32,11 @@ def _rev():
     return money_sum(F.col("revenue"))
 
 
+def _revenues(sales: DataFrame):
+    """How many sales have a revenue."""
+    return F.sum("revenues") if "revenues" in sales.columns else F.count("revenue")
+
+
 def dash_monthly(master: DataFrame) -> DataFrame:
     """Monthly revenue (and in millions) with fourth-quarter months flagged."""
     g = master.groupBy("month", "month_name").agg(_rev().alias("revenue"))
@@ -114,7 +120,7 @@ def dash_heatmap(master: DataFrame, threshold: float = 0.6) -> DataFrame:
 def dash_avg_order_value(master: DataFrame) -> DataFrame:
     """Mean revenue per transaction by category, highest first, in whole dollars."""
     g = master.where(F.col("category").isNotNull()).groupBy("category").agg(
-        safe_div(_rev(), F.count("revenue")).alias("avg_revenue")
+        safe_div(_rev(), _revenues(master)).alias("avg_revenue")
     )
     return g.select(
         "category", "avg_revenue", dollars_label(F.col("avg_revenue")).alias("label"),

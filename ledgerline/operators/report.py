@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.numeric import MONEY_TYPE, round_half_even
+from ledgerline.functions.numeric import round_half_even
 from ledgerline.operators import kpi as K
+from ledgerline.operators.cleaning import exclude_returns
 from ledgerline.operators.stats import q4_tests
+from ledgerline.operators.sums import sales_sums, summed_q4_tests
 from ledgerline.sources.shared import stored
 
 D, L, S, B = T.DoubleType(), T.LongType(), T.StringType(), T.BooleanType()
@@ -82,38 +84,29 @@ def kpi_report_by_section(master: DataFrame, deduped: DataFrame) -> DataFrame:
     return _assemble(parts)
 
 
-def report_cube(master: DataFrame) -> DataFrame:
-    """Additive cube of the master for the report: exact decimal revenue, rows, ids, quantities."""
-    return master.groupBy("quarter", "month", "category", "region", "channel").agg(
-        F.sum(F.col("revenue").cast(MONEY_TYPE)).alias("_rev"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.count("revenue").alias("_revn"),
-        F.count("transaction_id").alias("_ids"),
-        F.sum("quantity").alias("_qty"),
-        F.count("quantity").alias("_qtyn"),
-    )
-
-
 def _r2(c: Column) -> Column:
     return round_half_even(c, 2)
 
 
-def _d(col: str = "_rev") -> Column:
+def _d(col: str = "revenue") -> Column:
     return F.sum(col).cast("double")
 
 
-def kpi_report(master: DataFrame, deduped: DataFrame) -> DataFrame:
-    """Every KPI of the master in one nested row (``REPORT_SCHEMA``), grouped sections from one cube pass.
+def kpi_report(deduped: DataFrame) -> DataFrame:
+    """Every KPI in one nested row (``REPORT_SCHEMA``) from one pass over the deduplicated sales, returns included.
 
-    The cube has one row per (quarter, month, category, region, channel) and
-    keeps revenue as an exact decimal sum, so each roll-up equals the direct
-    aggregation. It is stored once, then every section rolls it up. Return rates (deduplicated rows) and the t-test (row-level
-    moments) keep their own pass.
+    Their sums are stored once; otherwise each section's filter would be
+    pushed below the aggregation, which gives it a scan of its own.
     """
-    # Computed once: the sections filter on cube keys, which Catalyst would
-    # otherwise push below the aggregation, giving each section its own scan.
-    cube = stored(report_cube(master), "report-cube")
-    summary = cube.agg(_d().alias("_t"), F.sum("_rows").alias("total_orders")).select(
+    return report_from_sums(stored(sales_sums(deduped), "sales-sums"))
+
+
+def report_from_sums(sums: DataFrame) -> DataFrame:
+    """The KPI report of the sales that ``sums`` stand for (see ``ledgerline.operators.sums``)."""
+    # Few rows by nature, so one task rolls them up without a shuffle.
+    sums = sums.coalesce(1)
+    cube = exclude_returns(sums)
+    summary = cube.agg(_d().alias("_t"), F.coalesce(F.sum("sales"), F.lit(0)).alias("total_orders")).select(
         _r2(F.coalesce(F.col("_t"), F.lit(0.0))).alias("total_revenue"),
         F.col("total_orders").cast("long").alias("total_orders"),
         _r2(F.try_divide(F.col("_t"), F.col("total_orders"))).alias("avg_order_value"),
@@ -122,8 +115,8 @@ def kpi_report(master: DataFrame, deduped: DataFrame) -> DataFrame:
                         "quarterly_revenue")
     q = F.col("quarter")
     growth = cube.agg(
-        F.sum(F.when(q == 3, F.col("_rev"))).cast("double").alias("_p"),
-        F.sum(F.when(q == 4, F.col("_rev"))).cast("double").alias("_c"),
+        F.sum(F.when(q == 3, F.col("revenue"))).cast("double").alias("_p"),
+        F.sum(F.when(q == 4, F.col("revenue"))).cast("double").alias("_c"),
     ).select(
         _r2(F.col("_p")).alias("q3_revenue"), _r2(F.col("_c")).alias("q4_revenue"),
         round_half_even(F.try_divide(F.col("_c") - F.col("_p"), F.col("_p")) * 100, 1).alias("q4_vs_q3_growth_pct"),
@@ -131,8 +124,8 @@ def kpi_report(master: DataFrame, deduped: DataFrame) -> DataFrame:
     q4_months = _records(cube.where(q == 4).groupBy("month").agg(_d().alias("revenue")), F.col("month"),
                          ["month", "revenue"], "q4_monthly_revenue")
     cats = cube.where(F.col("category").isNotNull()).groupBy("category").agg(
-        _d().alias("_r"), F.sum("_ids").alias("total_orders"), F.sum("_revn").alias("_n"),
-        F.sum("_qty").alias("_q"), F.sum("_qtyn").alias("_qn"))
+        _d().alias("_r"), F.sum("ids").alias("total_orders"), F.sum("revenues").alias("_n"),
+        F.sum("quantity").alias("_q"), F.sum("quantities").alias("_qn"))
     all_w = Window.partitionBy()
     perf = cats.select(
         "category", _r2(F.col("_r")).alias("total_revenue"), F.col("total_orders").cast("long").alias("total_orders"),
@@ -144,28 +137,32 @@ def kpi_report(master: DataFrame, deduped: DataFrame) -> DataFrame:
     cat_cols = ["category", "total_revenue", "total_orders", "avg_order_value", "avg_quantity", "revenue_share_pct"]
     all_cats = _records(perf, F.col("position"), cat_cols, "all_categories")
     top3 = _records(perf.where(F.col("position") <= 3), F.col("position"), cat_cols, "top3_categories")
-    reg = cube.where(F.col("region").isNotNull()).groupBy("region").agg(_d().alias("_r"), F.sum("_ids").alias("_o"))
+    reg = cube.where(F.col("region").isNotNull()).groupBy("region").agg(_d().alias("_r"), F.sum("ids").alias("_o"))
     regions = _records(
         reg.select("region", _r2(F.col("_r")).alias("total_revenue"), F.col("_o").cast("long").alias("total_orders"),
                    F.row_number().over(Window.orderBy(F.desc("_r"), F.asc("region"))).alias("position")),
         F.col("position"), ["region", "total_revenue", "total_orders"], "region_revenue")
-    ch = cube.where(F.col("channel").isNotNull()).groupBy("channel").agg(_d().alias("_r"), F.sum("_ids").alias("_o"))
+    ch = cube.where(F.col("channel").isNotNull()).groupBy("channel").agg(_d().alias("_r"), F.sum("ids").alias("_o"))
     channels = _records(
         ch.select("channel", _r2(F.col("_r")).alias("total_revenue"), F.col("_o").cast("long").alias("total_orders"),
                   round_half_even(F.try_divide(F.col("_r"), F.sum("_r").over(all_w)) * 100, 1).alias("share_pct"),
                   F.row_number().over(Window.orderBy(F.desc("_r"), F.asc("channel"))).alias("position")),
         F.col("position"), ["channel", "total_revenue", "total_orders", "share_pct"], "channel_revenue")
-    mon = cube.groupBy("month").agg(_d().alias("_r"), F.sum("_ids").alias("_o"))
+    mon = cube.groupBy("month").agg(_d().alias("_r"), F.sum("ids").alias("_o"))
     prev = F.lag("_r").over(Window.orderBy("month"))
     monthly = _records(
         mon.select("month", F.date_format(F.make_date(F.lit(2000), F.col("month"), F.lit(1)), "MMM").alias("month_name"),
                    _r2(F.col("_r")).alias("revenue"), F.col("_o").cast("long").alias("orders"),
                    _r2((F.try_divide(F.col("_r"), prev) - 1) * 100).alias("mom_growth_pct")),
         F.col("month"), ["month", "month_name", "revenue", "orders", "mom_growth_pct"], "monthly_trend")
-    overall = K.return_rate_overall(deduped).select("overall_return_rate_pct")
-    by_cat = _records(K.return_rate_by(deduped, "category"), F.col("category"),
+    flagged = F.coalesce(F.sum(F.col("is_returned") * F.col("sales")), F.lit(0)).cast("long")
+    rate = lambda total: _r2(F.try_divide(F.col("returns").cast("double"), F.col(total)) * 100)
+    overall = sums.agg(flagged.alias("returns"), F.sum("sales").alias("total")).select(rate("total").alias("overall_return_rate_pct"))
+    known = F.coalesce(F.sum(F.when(F.col("is_returned").isNotNull(), F.col("sales"))), F.lit(0))
+    by_cat = sums.where(F.col("category").isNotNull()).groupBy("category").agg(flagged.alias("returns"), known.alias("total"))
+    by_cat = _records(by_cat.withColumn("return_rate_pct", rate("total")), F.col("category"),
                       ["category", "returns", "total", "return_rate_pct"], "by_category")
-    tests = q4_tests(master).select("t_statistic", "p_value", "cohens_d", "significant")
+    tests = summed_q4_tests(cube).select("t_statistic", "p_value", "cohens_d", "significant")
     parts = [summary, quarters, growth, q4_months, all_cats, top3, regions, channels, monthly, overall, by_cat, tests]
     return _assemble(parts)
 

@@ -69,8 +69,12 @@ def q4_tests(master: DataFrame, by: list[str] | None = None, ddof: int = 0) -> D
     """
     by = list(by or [])
     src = master.where(F.col(by[0]).isNotNull()) if by else master
-    agg = src.groupBy(*by).agg(*_moments(_q4()))
-    return agg.select(*by, "n_q4", "n_rest", *_t_columns(ddof))
+    return judge_moments(src.groupBy(*by).agg(*_moments(_q4())), by, ddof)
+
+
+def judge_moments(moments: DataFrame, by: list[str] | None = None, ddof: int = 0) -> DataFrame:
+    """The tests of ``q4_tests`` from rows (``by``, n_q4, _m1, _v1, n_rest, _m2, _v2): sizes, means and population variances."""
+    return moments.select(*(by or []), "n_q4", "n_rest", *_t_columns(ddof))
 
 
 def two_sample_ttest(master: DataFrame) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import dashboard as D
-from ledgerline.operators.report import REPORT_SCHEMA, kpi_report
-from ledgerline.plans.exports import store_master
+from ledgerline.operators.cleaning import exclude_returns
+from ledgerline.operators.report import kpi_report
+from ledgerline.plans.builds import StoredMart, published_mart, store_master
 from ledgerline.plans.mart import SalesMart, work_dir
-from ledgerline.schema import MASTER_SCHEMA
 from ledgerline.sources import stores
 
 
@@ -42,8 +44,7 @@ def dash_avg_order_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dash_kpi_cards(spark: SparkSession, root: str) -> DataFrame:
-    mart = SalesMart(spark, root)
-    return D.dash_kpi_cards(kpi_report(mart.master, mart.deduped))
+    return D.dash_kpi_cards(kpi_report(SalesMart(spark, root).deduped))
 
 
 DASHBOARDS = {
@@ -57,24 +58,18 @@ DASHBOARDS = {
 }
 
 
-def refresh_dashboards(spark: SparkSession, master_path: str, report_path: str, out_dir: str) -> DataFrame:
-    """Rebuild all eight dashboard tables from a stored master and report; rows written per table."""
-    master = spark.read.schema(MASTER_SCHEMA).parquet(master_path)
-    report = stores.read_report_json(spark, report_path, REPORT_SCHEMA)
-    counts = []
-    tables = {name: fn(master) for name, fn in DASHBOARDS.items()}
-    tables["kpi_cards"] = D.dash_kpi_cards(report)
+def write_dashboards(spark: SparkSession, build: StoredMart, out_dir: str) -> DataFrame:
+    """Writes all eight dashboard tables from a build's sums and report, without reading its sales; rows per table."""
+    # Few rows by nature, so one task makes each table without a shuffle.
+    sales = exclude_returns(build.sums(spark).coalesce(1))
+    tables = {name: fn(sales) for name, fn in DASHBOARDS.items()} | {"kpi_cards": D.dash_kpi_cards(build.report(spark))}
     for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        stores.write_parquet(df, path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Read the stored master and report and rebuild all eight dashboard tables."""
-    paths = store_master(spark, root)
-    return refresh_dashboards(spark, paths.master, paths.report, work_dir(spark, "dashboards"))
+        stores.write_parquet(df, f"{out_dir.rstrip('/')}/{name}")
+    counts = [spark.read.schema(df.schema).parquet(f"{out_dir.rstrip('/')}/{name}").agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def dashboard_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Rebuild all eight dashboard tables from the build published in ``folder``; without a folder, from a new build of ``root``."""
+    build = published_mart(spark, folder) if folder else store_master(spark, root)
+    return write_dashboards(spark, build, work_dir(spark, "dashboards"))

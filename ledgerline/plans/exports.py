@@ -6,69 +6,21 @@ same folder replaces what readers get (see ``ledgerline.sources.versions``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import money_sum
 from ledgerline.operators import report as R
-from ledgerline.operators.cleaning import cleaning_audit
 from ledgerline.operators.quality import GATE_CHECKS
+from ledgerline.plans.builds import store_master, write_mart
 from ledgerline.plans.mart import SalesMart, work_dir
 from ledgerline.plans.quality import stored_quality_gate
-from ledgerline.schema import MASTER_COLUMNS, MASTER_SCHEMA
 from ledgerline.sources import stores, versions
 
 
-@dataclass
-class StoredMart:
-    """The tables of one build, by the folder that holds them."""
-
-    folder: str
-
-    @property
-    def master(self) -> str:
-        return f"{self.folder}/master"
-
-    @property
-    def deduped(self) -> str:
-        return f"{self.folder}/deduped"
-
-    @property
-    def audit(self) -> str:
-        return f"{self.folder}/audit"
-
-    @property
-    def report(self) -> str:
-        return f"{self.folder}/report"
-
-
-def write_mart(spark: SparkSession, root: str, folder: str) -> StoredMart:
-    """The cleaning job: master, deduplicated table with returns, audit row and KPI report as one unpublished version."""
-    mart = SalesMart(spark, root)
-    paths = StoredMart(versions.new_version(spark, folder))
-    stores.write_parquet(mart.master, paths.master)
-    stores.write_parquet(mart.deduped, paths.deduped)
-    clean = mart.clean
-    stores.write_parquet(cleaning_audit(mart.union(), clean.medians, clean.cap, mart.feed_ranks()), paths.audit)
-    master = spark.read.schema(MASTER_SCHEMA).parquet(paths.master)
-    deduped = spark.read.schema(MASTER_SCHEMA).parquet(paths.deduped)
-    stores.write_report_json(R.kpi_report(master, deduped), paths.report)
-    return paths
-
-
-def store_master(spark: SparkSession, root: str, folder: str | None = None) -> StoredMart:
-    """Runs the cleaning job and publishes its tables in ``folder``."""
-    paths = write_mart(spark, root, folder or work_dir(spark, "mart"))
-    versions.publish(spark, paths.folder)
-    return paths
-
-
 def build_master(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Load, conform, union and clean the feeds; store the tables; return the stored master."""
-    paths = store_master(spark, root, folder)
-    return spark.read.schema(MASTER_SCHEMA).parquet(paths.master).select(*MASTER_COLUMNS)
+    return store_master(spark, root, folder).master(spark)
 
 
 def master_csv_export(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -88,8 +40,7 @@ def master_csv_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_report(spark: SparkSession, root: str) -> DataFrame:
     """Every KPI in one nested row."""
-    mart = SalesMart(spark, root)
-    return R.kpi_report(mart.master, mart.deduped)
+    return R.kpi_report(SalesMart(spark, root).deduped)
 
 
 def report_json_export(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -129,11 +80,11 @@ def publish_master(
     Otherwise readers of ``folder`` keep the version published before. Returns
     one row: the new master's rows, the failed checks and whether it was published.
     """
-    paths = write_mart(spark, root, folder or work_dir(spark, "published_master"))
-    checks = stored_quality_gate(spark, paths.master, paths.report, fail_on_error=False, min_rows=min_rows).collect()
+    build = write_mart(spark, root, folder or work_dir(spark, "published_master"))
+    checks = stored_quality_gate(spark, build, fail_on_error=False, min_rows=min_rows).collect()
     passed = all(c["passed"] for c in checks if c["check"] in blocking)
     if passed:
-        versions.publish(spark, paths.folder)
+        versions.publish(spark, build.folder)
     rows = next(int(c["observed"]) for c in checks if c["check"] == "min_rows")
     failed = sorted(f"{c['check']}:{c['subject']}" for c in checks if not c["passed"])
     return spark.createDataFrame([(rows, failed, passed)], "rows bigint, failed_checks array<string>, published boolean")

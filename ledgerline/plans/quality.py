@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import quality as Q
-from ledgerline.operators.report import REPORT_SCHEMA, kpi_report
-from ledgerline.plans.mart import SalesMart, work_dir
-from ledgerline.schema import MASTER_SCHEMA
-from ledgerline.sources import stores
+from ledgerline.plans.builds import StoredMart, published_mart, store_master
+from ledgerline.plans.mart import SalesMart
 
 
 def check_min_rows(spark: SparkSession, root: str, min_rows: int = 10_000) -> DataFrame:
@@ -44,21 +42,21 @@ def check_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_reconciliation(SalesMart(spark, root).master)
 
 
-def stored_quality_gate(spark: SparkSession, master_path: str, report_path: str, fail_on_error: bool = True, min_rows: int = 10_000) -> DataFrame:
-    """The gate after a run: checks a stored master and the growth in its stored report, and builds neither.
+def stored_quality_gate(spark: SparkSession, build: StoredMart, fail_on_error: bool = True, min_rows: int = 10_000) -> DataFrame:
+    """The gate after a run: checks a build's master and the growth in its report, and builds neither.
 
     With ``fail_on_error`` a failed check raises ``QualityGateError`` after
     the rows are computed.
     """
-    row = stores.read_report_json(spark, report_path, REPORT_SCHEMA).select("quarterly.q4_vs_q3_growth_pct").first()
+    row = build.report(spark).select("quarterly.q4_vs_q3_growth_pct").first()
     growth = Q.growth_check_row(spark, row[0] if row is not None else None)
-    return Q.quality_gate(spark.read.schema(MASTER_SCHEMA).parquet(master_path), growth, min_rows, fail_on_error=fail_on_error)
+    return Q.quality_gate(build.master(spark), growth, min_rows, fail_on_error=fail_on_error)
 
 
-def quality_gate_report(spark: SparkSession, root: str) -> DataFrame:
-    """Stores the master and its report, then returns the gate's seven check rows on them without failing the job."""
-    mart = SalesMart(spark, root)
-    folder = work_dir(spark, "gate")
-    stores.write_parquet(mart.master, f"{folder}/master")
-    stores.write_report_json(kpi_report(mart.master, mart.deduped), f"{folder}/report")
-    return stored_quality_gate(spark, f"{folder}/master", f"{folder}/report", fail_on_error=False)
+def quality_gate_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The gate's seven check rows, without failing the job, on the build published in ``folder``.
+
+    Without a folder they are those of a new build of ``root``.
+    """
+    build = published_mart(spark, folder) if folder else store_master(spark, root)
+    return stored_quality_gate(spark, build, fail_on_error=False)

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators import dashboard as D
 from ledgerline.operators.cleaning import clean_sales, exclude_returns
 from ledgerline.operators.conform import conform_feed, union_feeds
-from ledgerline.operators.report import REPORT_SCHEMA, kpi_report
 from ledgerline.operators.synth import Catalogue, generate_feed, split_budget
+from ledgerline.plans.builds import StoredMart, write_summaries
+from ledgerline.plans.dashboards import write_dashboards
 from ledgerline.plans.mart import SalesMart, work_dir
-from ledgerline.schema import CONFORMED_SCHEMA, LANDING_TYPES, MASTER_SCHEMA, RAW_TYPES
+from ledgerline.schema import CONFORMED_SCHEMA, LANDING_TYPES, RAW_TYPES
 from ledgerline.sources import stores, versions
 from ledgerline.sources.tables import FeedSpec, ordered_specs
 
@@ -120,20 +120,10 @@ def end_to_end_run(spark: SparkSession, root: str, total: int | None = None, see
     stores.write_parquet(union, f"{out}/conformed")
     conformed = spark.read.schema(CONFORMED_SCHEMA).parquet(f"{out}/conformed")
     clean = clean_sales(conformed)
-    stores.write_parquet(clean.deduped_master_columns, f"{out}/deduped")
-    deduped = spark.read.schema(MASTER_SCHEMA).parquet(f"{out}/deduped")
-    master = exclude_returns(deduped)
-    stores.write_parquet(master, f"{out}/master")
-    master = spark.read.schema(MASTER_SCHEMA).parquet(f"{out}/master")
-    stores.write_report_json(kpi_report(master, deduped), f"{out}/report")
-    report = stores.read_report_json(spark, f"{out}/report", REPORT_SCHEMA)
-    tables = {
-        "monthly": D.dash_monthly(master), "quarterly": D.dash_quarterly(master), "categories": D.dash_categories(master),
-        "region_share": D.dash_region_share(master), "channels": D.dash_channels(master), "heatmap": D.dash_heatmap(master),
-        "avg_order_value": D.dash_avg_order_value(master), "kpi_cards": D.dash_kpi_cards(report),
-    }
-    for name, df in tables.items():
-        stores.write_parquet(df, f"{out}/dashboards/{name}")
-    rows = [("generated_rows", total), ("master_rows", master.count())]
-    rows += [(f"dashboard_{name}", spark.read.parquet(f"{out}/dashboards/{name}").count()) for name in tables]
-    return spark.createDataFrame(rows, "stage string, rows bigint")
+    build = StoredMart(out)
+    stores.write_parquet(clean.deduped_master_columns, build.path("deduped"))
+    stores.write_parquet(exclude_returns(build.deduped(spark)), build.path("master"))
+    write_summaries(build, build.deduped(spark))
+    counts = write_dashboards(spark, build, build.path("dashboards")).select(F.concat(F.lit("dashboard_"), "table").alias("stage"), "rows")
+    generated = spark.range(1).select(F.lit("generated_rows").alias("stage"), F.lit(total).cast("long").alias("rows"))
+    return generated.unionByName(build.master(spark).agg(F.lit("master_rows").alias("stage"), F.count(F.lit(1)).alias("rows"))).unionByName(counts)

@@ -48,7 +48,7 @@ def test_categories_bar_order_reverses_ranking(spark):
 
 def test_kpi_cards(spark):
     m = sample(spark)
-    cards = {r["label"]: r["value"] for r in D.dash_kpi_cards(kpi_report(m, m)).collect()}
+    cards = {r["label"]: r["value"] for r in D.dash_kpi_cards(kpi_report(m)).collect()}
     assert cards["Total Revenue"] == "$3.03M"
     assert cards["Total Orders"] == "5"
     assert cards["Q4 Growth vs Q3"] == "-21.8%"
@@ -59,7 +59,7 @@ def test_kpi_cards(spark):
 
 def test_report_headline(spark):
     m = sample(spark)
-    h = report_headline(kpi_report(m, m)).first()
+    h = report_headline(kpi_report(m)).first()
     assert h["top_category"] == "A" and h["total_orders"] == 5
 
 
@@ -97,5 +97,5 @@ def test_cube_report_equals_direct_report(spark, data_dir):
     for folder in ("sf0.001", "odd"):
         mart = SalesMart(spark, os.path.join(data_dir, folder))
         direct = kpi_report_by_section(mart.master, mart.deduped).first().asDict(recursive=True)
-        cube = kpi_report(mart.master, mart.deduped).first().asDict(recursive=True)
+        cube = kpi_report(mart.deduped).first().asDict(recursive=True)
         assert cube == direct

@@ -78,7 +78,7 @@ def test_master_csv_round_trip_binds_by_header(spark, scratch):
 
 def test_report_json_round_trip(spark, scratch):
     m = master(spark, [{"date": dt.date(2023, 1, 5), "revenue": 100.0}, {"date": dt.date(2023, 3, 5), "revenue": 150.0}])
-    report = kpi_report(m, m)
+    report = kpi_report(m)
     path = os.path.join(scratch, "report")
     stores.write_report_json(report, path)
     text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".json"))

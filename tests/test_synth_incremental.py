@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.cleaning import clean_sales
 from ledgerline.operators.conform import conform_feed
+from ledgerline.operators.report import kpi_report, kpi_report_by_section
 from ledgerline.operators.synth import Catalogue, generate_feed, split_budget, text_date_format
 from ledgerline.plans import incremental as INC
 from ledgerline.plans.mart import SalesMart
@@ -76,9 +77,10 @@ def test_incremental_runs_resume_and_equal_full_build(spark, sf_small, scratch):
     assert got == want
     dd = sorted(map(tuple, INC.stored_deduped(spark, store).collect()), key=str)
     assert dd == sorted(map(tuple, mart.deduped.collect()), key=str)
+    assert INC.stored_report(spark, store).first() == kpi_report_by_section(mart.master, mart.deduped).first()
 
 
-@pytest.mark.parametrize("folder", ["bronze", "processed", "counts", "medians", "deduped", "current"])
+@pytest.mark.parametrize("folder", ["bronze", "processed", "counts", "medians", "deduped", "sums", "current"])
 def test_incremental_load_stopped_before_any_write(spark, sf_small, scratch, monkeypatch, folder):
     INC.load_run(spark, sf_small, scratch, max_batches=40)
     claim = stores.claim
@@ -119,6 +121,7 @@ def test_merged_runs_equal_full_build_while_cap_and_medians_move(spark, scratch)
         want = clean_sales(conformed(spark, landed))
         assert sorted(map(str, INC.stored_deduped(spark, scratch).collect())) == sorted(map(str, want.deduped_master_columns.collect()))
         assert INC.current_version(spark, scratch)["cap"] == want.cap
+        assert INC.stored_report(spark, scratch).first() == kpi_report(want.deduped_master_columns).first()
 
 
 def test_small_batch_rewrites_only_its_buckets(spark, scratch):
