@@ -47,6 +47,26 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(labels, F.transform(words, lambda t: F.concat(F.lit("path="), t))))
 
 
+def token_twins(tokens: DataFrame) -> DataFrame:
+    """Tokens that occur in exactly the same rows: (twin, members), ``twin`` being the first member.
+
+    Which rows a token occurs in is told by 128 hash bits of their different contents.
+    """
+    contents = tokens.select(F.array_sort(F.array_distinct("tokens")).alias("tokens")).distinct()
+    found = contents.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").alias("a"), F.xxhash64(F.lit("second"), "tokens").alias("b"))
+    places = found.groupBy("token").agg(F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
+    return places.groupBy("a", "b").agg(F.array_sort(F.collect_list("token")).alias("members")).select(F.element_at("members", 1).alias("twin"), "members")
+
+
+def each_member(rules: DataFrame, twins: DataFrame) -> DataFrame:
+    """Each rule once per choice of one member for every twin in it."""
+    parts = rules.select("*", F.explode("antecedent").alias("twin")).join(twins, "twin")
+    rows = parts.groupBy("antecedent", "confidence", "support").agg(F.collect_list("members").alias("choices"))
+    add = lambda chosen, members: F.flatten(F.transform(chosen, lambda c: F.transform(members, lambda m: F.concat(c, F.array(m)))))
+    every = F.aggregate("choices", F.array(F.array()).cast("array<array<string>>"), add)
+    return rows.select(F.explode(every).alias("antecedent"), "confidence", "support").withColumn("antecedent", F.array_sort("antecedent"))
+
+
 def mine_rules(tokens: DataFrame, min_pages: int = 10, min_support: float = 0.01, min_confidence: float = 0.6) -> DataFrame:
     """Token combinations that go with bad pages, from rows (tokens, bad).
 
@@ -55,8 +75,17 @@ def mine_rules(tokens: DataFrame, min_pages: int = 10, min_support: float = 0.01
     and in ``min_confidence`` of the combination's rows. So more rows never
     cost a rule its support. A rule is dropped when one of its parts is a rule as sure as it. Returns
     (antecedent, confidence, support), none for an empty input.
+
+    Tokens that always occur together are mined as one, or the combinations
+    would double with each word of a path. None is lost by that: two of them
+    in a rule are no surer than one.
     """
-    baskets = tokens.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items")).where("size(items) > 0")
+    rows = stored(tokens.select("tokens", "bad").withColumn("row", F.monotonically_increasing_id()), "labelled-tokens")
+    twins = stored(token_twins(rows), "token-twins")
+    others = twins.where("size(members) > 1").select(F.explode(F.slice("members", 2, F.size("members"))).alias("token"))
+    kept = rows.select("row", F.explode("tokens").alias("token")).join(others, "token", "left_anti").groupBy("row").agg(F.collect_set("token").alias("kept"))
+    merged = rows.join(kept, "row", "left").select(F.coalesce("kept", F.array().cast("array<string>")).alias("tokens"), "bad")
+    baskets = merged.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items")).where("size(items) > 0")
     baskets = stored(baskets, "labelled-urls")
     # Half a page less, so that rounding doesn't ask for one more.
     support = min(min_support, (min_pages - 0.5) / max(1, baskets.count()))
@@ -64,7 +93,7 @@ def mine_rules(tokens: DataFrame, min_pages: int = 10, min_support: float = 0.01
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(F.array_sort("antecedent").alias("antecedent"), "confidence", "support")
     parts = rules.select(F.explode(F.transform(F.sequence(F.lit(1), F.size("antecedent")), lambda i: F.array_remove(F.col("antecedent"), F.element_at("antecedent", i)))).alias("part"), "antecedent", "confidence")
     surer = parts.join(rules.select(F.col("antecedent").alias("part"), F.col("confidence").alias("part_confidence")), "part").where("part_confidence >= confidence")
-    return rules.join(surer.select("antecedent").distinct(), "antecedent", "left_anti")
+    return each_member(rules.join(surer.select("antecedent").distinct(), "antecedent", "left_anti"), twins)
 
 
 def match_rules(urls: DataFrame, rules: DataFrame, keys: list[str]) -> DataFrame:
