@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 
 from ledgerline.operators import dashboard as D
+from ledgerline.operators.cleaning import impute_group_median
 from ledgerline.operators.stats import q4_tests
-from ledgerline.operators.sums import SUMS_SCHEMA, sales_sums, summed_q4_tests
+from ledgerline.operators.sums import SUMS_SCHEMA, fill_sums, sales_sums, summed_q4_tests
 from ledgerline.plans import builds, dashboards, quality, synthetic
 from ledgerline.plans.mart import SalesMart
 from tests.helpers import master
@@ -49,6 +50,19 @@ def test_sums_of_few_or_equal_revenues(spark, revenues):
     assert summed_q4_tests(sales_sums(sales)).first() == q4_tests(sales).first()
 
 
+def test_filled_sums_equal_sums_of_filled_sales(spark):
+    rows = [{"category": c, "revenue": r, "region": g} for c in ("A", "B", "C", None) for g, r in (("N", 1.5), ("N", None), ("N", 4.25), ("N", None), ("S", None), ("W", 3.0))]
+    sales = master(spark, rows)
+    medians = spark.createDataFrame([("A", 2.875), ("B", 100.0), ("C", None)], "category string, median_revenue double")
+    key = lambda r: str((r["category"], r["region"]))
+    got = sorted(fill_sums(sales_sums(sales), medians).collect(), key=key)
+    want = sorted(sales_sums(impute_group_median(sales, medians)).collect(), key=key)
+    assert len(got) == 12
+    for a, b in zip(got, want, strict=True):
+        assert tuple(a[:9]) == tuple(b[:9]) and tuple(a[11:]) == tuple(b[11:])
+        assert a[9:11] == pytest.approx(b[9:11])
+
+
 def test_dashboards_of_channels_and_order_values(spark):
     sales = master(spark, [
         {"channel": "Online", "category": "A", "revenue": 2_500_000.0}, {"channel": "Shop", "category": "A", "revenue": None},
