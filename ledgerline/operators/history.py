@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import MONEY_TYPE, round_half_even
+from ledgerline.operators.repeats import split_repeated
 from ledgerline.operators.upsert import LATEST_KEYS
 from ledgerline.schema import CANONICAL_COLUMNS
 
@@ -21,16 +22,20 @@ def transaction_versions(rows: DataFrame) -> DataFrame:
     """One row per version of each transaction, with the time from which and until which it held.
 
     A version is an unbroken run of deliveries that agree in all canonical
-    columns; ``valid_to`` is null for the last one.
+    columns; ``valid_to`` is null for the last one. A transaction delivered once
+    has one version; only the deliveries of the others are compared.
     """
     by_id = Window.partitionBy("transaction_id").orderBy(*LATEST_KEYS)
-    known = rows.where(F.col("transaction_id").isNotNull()).dropDuplicates(["transaction_id", *LATEST_KEYS])
+    once, others = split_repeated(rows.where(F.col("transaction_id").isNotNull()), "transaction_id")
+    known = others.dropDuplicates(["transaction_id", *LATEST_KEYS])
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lag(c).over(by_id)) for c in CANONICAL_COLUMNS])
     starts = known.withColumn("_place", F.row_number().over(by_id)).withColumn("_same", same).where("_place = 1 or not _same")
     valid_to = F.lead("loaded_at").over(by_id)
-    return starts.withColumn("version", F.row_number().over(by_id)).withColumn("valid_to", valid_to).withColumn(
-        "is_current", F.lead("version").over(by_id).isNull()
-    ).select(*CANONICAL_COLUMNS, "version", F.col("loaded_at").alias("valid_from"), "valid_to", "is_current")
+    versions = starts.withColumn("version", F.row_number().over(by_id)).withColumn("valid_to", valid_to).withColumn(
+        "is_current", F.lead("version").over(by_id).isNull())
+    only = once.withColumn("version", F.lit(1)).withColumn("valid_to", F.lit(None).cast("timestamp_ntz")).withColumn("is_current", F.lit(True))
+    columns = [*CANONICAL_COLUMNS, "version", F.col("loaded_at").alias("valid_from"), "valid_to", "is_current"]
+    return only.select(*columns).unionByName(versions.select(*columns))
 
 
 def revenue_restatement(rows: DataFrame) -> DataFrame:
