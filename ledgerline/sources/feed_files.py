@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,19 +28,31 @@ def read_feed_files(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame
     first = records.where("is_first")
     # As many fields as a header has commas and one are enough.
     width = 1 + (first.agg(F.max(F.length("record") - F.length(F.replace("record", F.lit(","), F.lit(""))))).first()[0] or 0)
-    fields = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-    split = lambda rows: rows.select("file", F.from_csv("record", fields.simpleString()[7:-1].replace(":", " "), FEED_CSV).alias("f")).select("file", F.array("f.*").alias("fields"))
+    split = lambda rows: rows.select("file", _fields("record", width).alias("fields"))
     headers = stored(split(first.withColumn("record", F.ltrim("record", F.lit("\ufeff")))).withColumnRenamed("fields", "header"), "feed-headers")
     names = F.array(*[F.lit(source) for source, _ in spec.column_map])
     missing = headers.select("file", F.array_except(names, "header").alias("missing")).where(F.size("missing") > 0).first()
     if missing:
         raise ValueError(f"{missing['file']} has no column {', '.join(missing['missing'])}")
-    rows = split(records.where("not is_first")).join(headers, "file")
-    return rows.select(*[F.get("fields", F.array_position("header", f.name).cast("int") - 1).alias(f.name) for f in spec.raw_schema]).selectExpr(
+    # Where each declared column stands is worked out once per file.
+    order = headers.select("file", F.array(*[F.array_position("header", f.name).cast("int") - 1 for f in spec.raw_schema]).alias("order"))
+    rows = split(records.where("not is_first")).join(stored(order, "feed-columns"), "file")
+    return rows.select(*[F.get("fields", F.get("order", F.lit(i))).alias(f.name) for i, f in enumerate(spec.raw_schema)]).selectExpr(
         *[_typed(f) for f in spec.raw_schema]
     )
 
 
+def _fields(record: str, width: int) -> Column:
+    """The fields of a CSV record, NULL for empty ones. Only records with quotes or carriage returns need a CSV parser."""
+    text = F.col(record)
+    plain = F.contains(text, F.lit(",")) & ~F.contains(text, F.lit('"')) & ~F.contains(text, F.lit("\r"))
+    names = [f"c{i}" for i in range(width)]
+    parsed = F.array(F.from_csv(text, ", ".join(f"{n} string" for n in names), FEED_CSV))
+    # Inside ``transform`` the record is parsed once, not once per field.
+    by_parser = F.transform(parsed, lambda row: F.array(*[row[n] for n in names]))[0]
+    return F.when(plain, F.transform(F.split(text, ","), lambda field: F.nullif(field, F.lit("")))).otherwise(by_parser)
+
+
 def _typed(field: T.StructField) -> str:
     name = sql_ident(field.name)
     if isinstance(field.dataType, T.StringType):

@@ -22,10 +22,15 @@ from ledgerline.sources.shared import stored
 
 # A piece holds the end of a record, its middle or its beginning; a record that lies in one split is whole.
 PIECE_COLUMNS = "file string, start long, place int, record string, is_first boolean, opens boolean, closes boolean"
+PIECE_NAMES = [c.split()[0] for c in PIECE_COLUMNS.split(", ")]
+PIECE_TYPES = [pa.string(), pa.int64(), pa.int32(), pa.string(), pa.bool_(), pa.bool_(), pa.bool_()]
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Joins lines (file, start, inside, line) of a task, split after split; one unfinished record is kept between batches."""
+    """Joins lines (file, start, inside, line) of a task, split after split; one unfinished record is kept between batches.
+
+    Lines that are a record each, nearly all of them, pass through as columns.
+    """
     split, inside, held, opened, fresh, place = None, False, [], True, False, 0
 
     def piece(closes: bool) -> tuple:
@@ -34,25 +39,43 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (*split, place - 1, "\n".join(held), fresh, opened, closes)
 
     def pack(rows: list[tuple]) -> pa.RecordBatch:
-        types = [pa.string(), pa.int64(), pa.int32(), pa.string(), pa.bool_(), pa.bool_(), pa.bool_()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=[c.split()[0] for c in PIECE_COLUMNS.split(", ")])
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), PIECE_TYPES, strict=True)], names=PIECE_NAMES)
+
+    def whole(lines: pa.RecordBatch, is_first: bool) -> pa.RecordBatch:
+        n = lines.num_rows
+        yes = pa.array(np.ones(n, bool))
+        columns = [lines.column(0), lines.column(1), pa.array(np.zeros(n, np.int32)), lines.column(3), pa.array(np.arange(n) < int(is_first)), yes, yes]
+        return pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, PIECE_TYPES, strict=True)], names=PIECE_NAMES)
 
     for batch in batches:
-        files, starts, states, lines = (c.to_pylist() for c in batch.columns)
-        odd = (pc.count_substring(batch.column(3), '"').to_numpy(zero_copy_only=False).astype(np.int64) & 1).tolist()
-        rows = []
-        for file, start, state, line, is_odd in zip(files, starts, states, lines, odd, strict=True):
+        if not batch.num_rows:
+            continue
+        odds = pc.count_substring(batch.column(3), '"').to_numpy(zero_copy_only=False).astype(np.int64) & 1
+        changes = [pc.not_equal(c.slice(1), c.slice(0, len(c) - 1)).to_numpy(zero_copy_only=False) for c in batch.columns[:2]]
+        edges = [0, *(np.flatnonzero(changes[0] | changes[1]) + 1).tolist(), batch.num_rows]
+        for begin, end in zip(edges[:-1], edges[1:], strict=True):
+            part, odd = batch.slice(begin, end - begin), odds[begin:end]
+            file, start, state = (part.column(i)[0].as_py() for i in range(3))
+            rows = []
             if (file, start) != split:
                 if held:
                     rows.append(piece(closes=False))
                 split, inside, held, opened, fresh, place = (file, start), state, [], not state, start == 0, 0
-            held.append(line)
-            inside ^= bool(is_odd)
-            if not inside:
-                rows.append(piece(closes=True))
-                held, opened, fresh = [], True, False
-        if rows:
-            yield pack(rows)
+            # Whether each line starts inside a quoted field.
+            within = (np.cumsum(odd) - odd + int(inside)) & 1
+            alone = (within | odd) == 0
+            if alone.any():
+                yield whole(part.filter(pa.array(alone)), fresh and bool(alone[0]))
+            fresh = fresh and not alone[0]
+            others = np.flatnonzero(~alone)
+            for line, is_odd in zip(part.column(3).take(pa.array(others)).to_pylist(), odd[others].tolist(), strict=True):
+                held.append(line)
+                inside ^= bool(is_odd)
+                if not inside:
+                    rows.append(piece(closes=True))
+                    held, opened, fresh = [], True, False
+            if rows:
+                yield pack(rows)
     if held:
         yield pack([piece(closes=False)])
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.sources import stores
-from ledgerline.sources.feed_files import read_feed_files
+from ledgerline.sources.feed_files import FEED_CSV, _fields, read_feed_files
 from ledgerline.sources.records import read_records
 from tests.helpers import master
 from tests.test_sources import RETAIL_MAP, spec
@@ -70,3 +70,12 @@ def test_master_export_keeps_texts(spark, scratch):
     assert sorted(map(str, stores.read_master_csv(spark, f"{scratch}/csv").collect())) == sorted(map(str, rows.collect()))
     lines = spark.read.text(f"{scratch}/csv").count()
     assert lines - spark.read.text(f"{scratch}/csv").where("value like 'transaction_id,%'").count() == len(texts)
+
+
+def test_fields_are_those_of_the_csv_parser(spark):
+    # Records made up for this test, with and without quotes.
+    records = ["a,b,c", ",,", "a,,", " a , b,", 'x,"y,""z""\nw",', '"",b,"c"', "a", "a,b", "a,b\rc,d", "\\,\\n,'"]
+    rows = spark.createDataFrame([(r,) for r in records], "record string")
+    parsed = F.from_csv("record", "c0 string, c1 string, c2 string", FEED_CSV)
+    for row in rows.select("record", _fields("record", 3).alias("fields"), parsed.alias("parsed")).collect():
+        assert (row["fields"] + [None] * 3)[:3] == list(row["parsed"]), row["record"]
