@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerline.operators.repeats import split_repeated
+from ledgerline.operators.repeats import split_repeated, with_listed_keys
 
 
 def test_only_repeated_keys_are_compared(spark):
@@ -16,3 +16,10 @@ def test_only_repeated_keys_are_compared(spark):
 def test_single_missing_key_is_kept(spark):
     once, others = split_repeated(spark.createDataFrame([(None,), ("a",)], "id string"), "id")
     assert {r["id"] for r in once.collect()} == {None, "a"} and others.count() == 0
+
+
+def test_rows_with_listed_keys(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, "a")], "n int, id string")
+    for wanted, found in ((["a", "a", None], {1, 2, 4}), (["c"], set())):
+        keys = spark.createDataFrame([(k,) for k in wanted], "id string")
+        assert sorted(r["n"] for r in with_listed_keys(rows, keys, "id").collect()) == sorted(found)

@@ -134,6 +134,14 @@ def test_small_batch_rewrites_only_its_buckets(spark, scratch):
     assert INC.stored_master(spark, scratch).count() == 2001
 
 
+def test_merged_rows_are_written_where_they_were_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(INC, "ROWS_PER_TASK", 500, raising=False)
+    _land(spark, scratch, "a", [{"transaction_id": f"T{i}", "revenue": 1.0, "line_no": i} for i in range(2000)])
+    version = INC.current_version(spark, scratch)["version"]
+    files = spark.read.parquet(f"{scratch}/deduped/v={version}").select("bucket", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("bucket").count().agg(F.min("count")).first()[0] > 1
+
+
 def test_generate_feeds_round_trip(spark, sf_small):
     from ledgerline.plans import synthetic
 
