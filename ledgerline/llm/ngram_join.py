@@ -14,9 +14,11 @@ a family. Equal sets count as one document
 throughout, so copies are never compared with each other.
 
 Passages that many documents share make some parts agree by chance, and chains of
-those can join unlike documents into one large family. A family of more than one
-block is therefore split by its rarest n-grams: linked sets have one in common
-among so many of each one's rarest as may be missing in the other, plus one.
+those could join unlike documents into one large family. So there are more than
+d+1 parts, and each set counts only with the d+1 keys that the fewest sets have:
+at most d of a set's keys are missing in a linked one, so the rarest key that
+both have is among those of each. A family that still fills more than one block is
+split by its rarest n-grams in the same way.
 """
 
 from __future__ import annotations
@@ -40,8 +42,11 @@ BLOCK_DOCUMENTS = 2500
 BLOCK_NGRAMS = 1_500_000
 # Columns of the dense product computed at once.
 _COLUMNS = 2048
+# Share of parts beyond those needed, so that a set can do without its most common keys.
+SPARE_PARTS = 0.12
 # How often n-grams are dealt anew when too few parts hold any, before empty parts count as well.
 _DEALS = 4
+_SPARE_BITS = 32
 
 
 def ngram_sets(texts: Texts, width: int) -> list[np.ndarray]:
@@ -66,10 +71,13 @@ class SizeClasses:
         return top * (100 - self.percent) // self.percent
 
     def parts(self, top: int) -> int:
-        """Parts to deal sets of this range into: one more than the differences, and as many as will stay empty."""
+        """Parts to deal sets of this range into: one more than the differences, some to spare, and as many as will stay empty."""
         least = self.differences(top) + 1
-        empty = least * math.exp(-0.8 * top / least)
-        return least + math.ceil(1.2 * empty + 2 * math.sqrt(empty)) if least > 4 else least
+        if least <= 4:
+            return least
+        wanted = least + math.ceil(least * SPARE_PARTS)
+        empty = wanted * math.exp(-0.8 * top / wanted)
+        return wanted + math.ceil(1.2 * empty + 2 * math.sqrt(empty))
 
     def of(self, size: int) -> list[int]:
         """Upper ends of the ranges in which a set of ``size`` can meet a partner; none if only equal sets link."""
@@ -79,11 +87,14 @@ class SizeClasses:
         return [self.tops[i] for i in range(least, own + 1) if self.differences(self.tops[i])]
 
 
-def part_keys(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """Keys of one set: linked sets that aren't equal have at least one in common."""
-    keys = []
+def part_keys(grams: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of one set and the deal of each: linked sets that aren't equal have at least one key in common.
+
+    A deal's number ends in how many of the set's keys in it can be left out (its last ``_SPARE_BITS`` bits).
+    """
+    keys, deals = [np.zeros(0, U64)], [np.zeros(0, np.int64)]
     for top in classes.of(len(grams)):
-        parts = classes.parts(top)
+        parts, needed = classes.parts(top), classes.differences(top) + 1
         for deal in range(_DEALS):
             dealt = mix(grams ^ U64(0x51ED270B * (deal + 1)))
             part = (dealt % U64(parts)).astype(np.int64)
@@ -91,11 +102,13 @@ def part_keys(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
             np.add.at(sums, part, dealt)
             filled = np.bincount(part, minlength=parts) > 0
             own = mix(sums ^ mix(np.arange(parts, dtype=U64) + U64((top * _DEALS + deal) << 20)))
-            enough = filled.sum() > classes.differences(top)
-            keys.append(own if deal == _DEALS - 1 and not enough else own[filled])
-            if enough:
+            # Sets that come to the last deal all count their empty parts there.
+            own = own if deal == _DEALS - 1 else own[filled]
+            keys.append(own)
+            deals.append(np.full(len(own), (top * _DEALS + deal) << _SPARE_BITS | max(0, len(own) - needed)))
+            if filled.sum() >= needed:
                 break
-    return np.concatenate(keys) if keys else np.zeros(0, U64)
+    return np.concatenate(keys), np.concatenate(deals)
 
 
 def _digest(grams: np.ndarray) -> int:
@@ -121,7 +134,7 @@ def _profiles(width: int):
 
 
 def _keys(width: int, percent: int):
-    """Rows (set, key). A task emits each set once, however many copies of it there are."""
+    """Rows (set, key, deal). A task emits each set once, however many copies of it there are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, seen = SizeClasses(percent), set()
@@ -132,8 +145,9 @@ def _keys(width: int, percent: int):
                 seen.update(new)
                 keys = [part_keys(s, classes) for s in new.values()]
                 if keys:
-                    owner = np.repeat(np.array(list(new), np.int64), [len(k) for k in keys])
-                    yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate(keys).view(np.int64))], names=["set_1", "key"])
+                    owner = np.repeat(np.array(list(new), np.int64), [len(k) for k, _ in keys])
+                    key, deal = (np.concatenate(column).view(np.int64) for column in zip(*keys, strict=True))
+                    yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(key), pa.array(deal)], names=["set_1", "key", "deal"])
 
     return run
 
@@ -152,6 +166,25 @@ def _grams(width: int):
     return run
 
 
+def families_by_rare_keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Families (set_1, family) of sets that may be linked; a set without a possible partner is in none."""
+    keys = texts.mapInArrow(_keys(width, percent), "set_1 long, key long, deal long")
+    same_key = Window.partitionBy("key")
+    met = keys.withColumns({"sets": F.count("*").over(same_key), "least": F.min("set_1").over(same_key), "most": F.max("set_1").over(same_key)})
+    shared = met.where("least <> most").groupBy("set_1", "deal").agg(F.array_sort(F.collect_set(F.struct("sets", "key"))).alias("shared"))
+    # Keys that no other set has are the rarest, so only shared ones are left out.
+    counting = F.size("shared") - F.col("deal").bitwiseAND((1 << _SPARE_BITS) - 1).cast("int")
+    rare = shared.where(counting > 0).select("set_1", F.explode(F.slice("shared", 1, counting)).alias("k")).select("set_1", "k.key")
+    return _families(rare.select(F.col("set_1").alias("node"), "key")).withColumnRenamed("node", "set_1")
+
+
+def _families(rows: DataFrame) -> DataFrame:
+    """Components (node, family) of the nodes in ``rows(node, key)`` that share keys."""
+    met = rows.withColumn("least", F.min("node").over(Window.partitionBy("key"))).where("node <> least")
+    found = connected_components(met.select(F.col("node").alias("u"), F.col("least").alias("v"))).select("node", F.col("root").alias("family"))
+    return found.unionByName(found.select(F.col("family").alias("node"), "family").distinct())
+
+
 def split_by_rare_grams(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """New families (node, family) of the sets in ``members(node, n)``, which have one row each.
 
@@ -165,10 +198,8 @@ def split_by_rare_grams(texts: DataFrame, members: DataFrame, width: int, percen
     per_set = shared.groupBy(F.col("id").alias("node")).agg(F.array_sort(F.collect_list(F.struct("sets", "gram"))).alias("shared"))
     may_miss = F.floor(F.col("n") * (100 - percent) / 100)
     left = (may_miss + 1 - (F.col("n") - F.size("shared"))).cast("int")
-    rare = per_set.join(members, "node").withColumn("left", left).where("left > 0").select("node", F.explode(F.slice("shared", 1, F.col("left"))).alias("g")).select("node", "g.gram")
-    met = rare.withColumn("least", F.min("node").over(Window.partitionBy("gram")))
-    found = connected_components(met.select(F.col("node").alias("u"), F.col("least").alias("v"))).select("node", F.col("root").alias("family"))
-    return found.unionByName(found.select(F.col("family").alias("node"), "family").distinct())
+    rare = per_set.join(members, "node").withColumn("left", left).where("left > 0").select("node", F.explode(F.slice("shared", 1, F.col("left"))).alias("g")).select("node", F.col("g.gram").alias("key"))
+    return _families(rare)
 
 
 def overlap_links(sets: list[np.ndarray], percent: int, split: np.ndarray | None = None) -> np.ndarray:
@@ -252,11 +283,7 @@ def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     profiles = stored(source.mapInArrow(_profiles(width), "id long, n_ngrams long, set_1 long, set_2 long"), "ngram-profiles")
     known = profiles.where("n_ngrams > 0 and id is not null")
     distinct = known.groupBy("set_1", "set_2").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.max("n_ngrams").alias("n"))
-    by_key = source.where("id is not null").select("text").mapInArrow(_keys(width, percent), "set_1 long, key long")
-    met = by_key.withColumn("least", F.min("set_1").over(Window.partitionBy("key"))).where("set_1 <> least")
-    relatives = connected_components(met.select(F.col("set_1").alias("u"), F.col("least").alias("v")))
-    families = relatives.select(F.col("node").alias("set_1"), F.col("root").alias("family"))
-    families = families.unionByName(families.select(F.col("family").alias("set_1"), "family").distinct())
+    families = families_by_rare_keys(source.where("id is not null").select("text"), width, percent)
     members = stored(families.join(distinct, "set_1").select(F.col("first_id").alias("node"), "family", "copies", "n"), "ngram-families")
 
     sizes = _family_sizes(members)

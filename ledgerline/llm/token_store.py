@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tokenizing import byte_pair_encoder
+from ledgerline.sources.shared import stored
 
 # Ids per block; a longer document is a block of its own.
 BLOCK_IDS = 1_000_000
@@ -164,4 +165,6 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     # One row per part here, however many documents there are.
     parts = parts.select("part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"))
     starts = sizes.withColumn("within", F.coalesce(F.sum("n").over(up_to), F.lit(0))).join(parts, "part").select("part", "block", (F.col("earlier") + F.col("within")).alias("before"))
+    # One small row per block, stored so that Spark knows its size and leaves the codes where they are.
+    starts = stored(starts, "block-starts")
     return blocks.join(starts, ["part", "block"]).select("before", "doc_ids", "ends", "codes").mapInArrow(_read_blocks, "doc_id long, start long, n_tokens long, ids_crc32 long")
